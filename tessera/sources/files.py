@@ -74,7 +74,7 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
 
 
 # An edge line: digits, one tab, digits; an optional trailing carriage return.
-EDGE_PATTERN = r"^([0-9]+)\t([0-9]+)\r?$"
+EDGE_PATTERN = r"^([0-9]+)\t([0-9]+)\r?\z"
 
 
 def read_edges(lines: DataFrame, column: str = "line", max_id: int | None = None) -> tuple[DataFrame, DataFrame]:
