@@ -330,3 +330,122 @@ def state_counts_evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     t.create(v0)
     t.append(scaled_rows(v0), merge_schema=True)
     return t.read()
+
+
+# ---------------------------------------------------------------- regressions per data version
+
+FIT_VERSIONS = [0, 6, 9]
+RIDGE_ALPHA = 1.0
+
+
+def fit_rows(t: VersionedTable, version: int, census_df: DataFrame) -> DataFrame:
+    """Rows of one version with a count, beside their state's population
+    (rows without a population dropped)."""
+    c = broadcast_small(census_df.where(F.col("population").isNotNull()))
+    v = t.read(version).where(F.col("count").isNotNull())
+    return v.join(c, v["addr_state"] == c["state"]).select(
+        "addr_state", F.col("count").alias("label"), F.col("population").cast("double").alias("population")
+    )
+
+
+def ols_fit(rows: DataFrame):
+    """Least-squares line label ~ population: MLlib model and the rmse on
+    the same rows; None when fewer than two rows or no spread."""
+    from pyspark.ml.feature import VectorAssembler
+
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.var_pop("population").alias("v")).collect()[0]
+    if stats.n < 2 or not stats.v:
+        return None, stats.n, None
+    data = VectorAssembler(inputCols=["population"], outputCol="features").transform(
+        rows.withColumn("label", F.col("label").cast("double"))
+    )
+    from tessera.ml.regression import fit_ols
+
+    model = fit_ols(data)
+    scored = model.transform(data)
+    rmse = scored.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("r")).collect()[0].r
+    return model, stats.n, rmse
+
+
+def _timeline(spark: SparkSession, root: str) -> VersionedTable:
+    return build_state_timeline(spark, root, work_path(spark, "state-counts"))
+
+
+def regression_by_version(spark: SparkSession, root: str, t: VersionedTable, versions=FIT_VERSIONS):
+    """Fit per version; returns rows (version, n, intercept, slope, rmse)
+    and the fitted models."""
+    c = census(spark, root)
+    out, models = [], {}
+    for v in versions:
+        model, n, rmse = ols_fit(fit_rows(t, v, c))
+        models[v] = model
+        out.append((v, n, model.intercept if model else None, float(model.coefficients[0]) if model else None, rmse))
+    return out, models
+
+
+def loan_regression_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Loans-per-state against population on versions 0, 6 and 9."""
+    rows, _ = regression_by_version(spark, root, _timeline(spark, root))
+    return spark.createDataFrame(rows, "version int, n_rows bigint, intercept double, slope double, rmse double")
+
+
+def loan_ridge_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge fit (penalty 1.0 on the slope only) on version 0, scored on
+    version 0 ('train') and version 9 ('test') with residuals and R^2."""
+    from tessera.ml.regression import gram_sums, predict_linear, ridge_from_sums
+
+    t = _timeline(spark, root)
+    c = census(spark, root)
+    train = fit_rows(t, 0, c)
+    fit = ridge_from_sums(gram_sums(train, [F.col("population")], F.col("label").cast("double")), RIDGE_ALPHA)
+    b, w = fit if fit else (None, [None])
+    parts = []
+    for name, version in (("train", 0), ("test", 9)):
+        rows = fit_rows(t, version, c)
+        pred = predict_linear(rows, [F.col("population")], b, w) if fit else F.lit(None).cast("double")
+        scored = rows.select(F.lit(name).alias("set"), "addr_state", F.col("label").cast("bigint").alias("label"),
+                             pred.alias("prediction"))
+        scored = scored.withColumn("residual", F.col("label") - F.col("prediction"))
+        # R^2 of the set from one aggregation: SS_res and SS_tot via sums.
+        s = scored.agg(
+            F.sum(F.col("residual") ** 2).alias("ss_res"),
+            F.count(F.lit(1)).alias("n"), F.sum("label").alias("sy"), F.sum(F.col("label").cast("double") ** 2).alias("syy"),
+        ).collect()[0]
+        ss_tot = (s.syy - s.sy * s.sy / s.n) if s.n else None
+        r2v = (1 - s.ss_res / ss_tot) if (ss_tot and s.ss_res is not None) else None
+        parts.append(scored.withColumn("r2", F.lit(r2v).cast("double")))
+    return parts[0].unionByName(parts[1])
+
+
+def loan_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One tracked run per data version: rmse, saved model and residual
+    table; the best run (lowest rmse, ties to the lower version) marked."""
+    import uuid
+
+    from pyspark.ml.feature import VectorAssembler
+
+    t = _timeline(spark, root)
+    runs_root = work_path(spark, "runs")
+    rows, models = regression_by_version(spark, root, t)
+    c = census(spark, root)
+    records = []
+    for version, n, _, _, rmse in rows:
+        run_id = uuid.uuid4().hex
+        model = models[version]
+        if model is not None:
+            model.write().overwrite().save(f"{runs_root}/models/{run_id}")
+            data = VectorAssembler(inputCols=["population"], outputCol="features").transform(
+                fit_rows(t, version, c).withColumn("label", F.col("label").cast("double"))
+            )
+            model.transform(data).select(
+                F.lit(run_id).alias("run_id"), "addr_state", "label", "prediction",
+                (F.col("label") - F.col("prediction")).alias("residual"),
+            ).write.mode("overwrite").parquet(f"{runs_root}/residuals/run_id={run_id}")
+        records.append((run_id, version, rmse))
+    ranked = sorted([r for r in records if r[2] is not None], key=lambda r: (r[2], r[1]))
+    best = ranked[0][0] if ranked else None
+    runs = spark.createDataFrame(
+        [(r[0], r[1], r[2], r[0] == best) for r in records], "run_id string, data_version int, rmse double, is_best boolean"
+    )
+    runs.write.mode("overwrite").parquet(f"{runs_root}/runs")
+    return spark.read.parquet(f"{runs_root}/runs")

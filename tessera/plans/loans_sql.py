@@ -155,7 +155,7 @@ SELECT addr_state, count, CAST(NULL AS DOUBLE) AS amount FROM v0
 UNION ALL
 SELECT addr_state, CAST(floor(u * count) AS BIGINT), u * 10000 * count FROM u"""
 
-LOAN_STATE_TIMELINE_SQL = f"""
+TIMELINE_CTES = f"""
 WITH v0 AS ({_STATE_V0}),
 top AS (SELECT addr_state, row_number() OVER (ORDER BY count DESC, addr_state COLLATE "binary") AS r FROM v0 WHERE addr_state IS NOT NULL),
 a AS (SELECT addr_state FROM top WHERE r = 1), b AS (SELECT addr_state FROM top WHERE r = 2),
@@ -169,9 +169,37 @@ v9 AS (
   SELECT v8.addr_state, CASE WHEN s.addr_state IS NOT NULL THEN s.count ELSE v8.count END AS count
   FROM v8 LEFT JOIN src s ON v8.addr_state = s.addr_state
   UNION ALL SELECT * FROM src WHERE addr_state NOT IN (SELECT addr_state FROM v8 WHERE addr_state IS NOT NULL)
-)
+)"""
+
+LOAN_STATE_TIMELINE_SQL = TIMELINE_CTES + """
 SELECT 0 AS version, 'create' AS operation, COUNT(*) AS rows, CAST(SUM(count) AS BIGINT) AS total_count FROM v0
 UNION ALL SELECT k, 'append', (SELECT COUNT(*) FROM v0) + k, CAST((SELECT SUM(count) FROM v0) + 450 * k AS BIGINT) FROM range(1, 7) t(k)
 UNION ALL SELECT 7, 'delete', COUNT(*), CAST(SUM(count) AS BIGINT) FROM v7
 UNION ALL SELECT 8, 'update', COUNT(*), CAST(SUM(count) AS BIGINT) FROM v8
 UNION ALL SELECT 9, 'merge', COUNT(*), CAST(SUM(count) AS BIGINT) FROM v9"""
+
+_FIT_ROWS = TIMELINE_CTES + """,
+versions AS (SELECT 0 AS version, * FROM v0 UNION ALL SELECT 6, * FROM v6 UNION ALL SELECT 9, * FROM v9),
+rows AS (SELECT v.version, v.addr_state, v.count AS y, CAST(c.population AS DOUBLE) AS x
+         FROM versions v JOIN state_census c ON v.addr_state = c.state
+         WHERE v.count IS NOT NULL AND c.population IS NOT NULL)"""
+
+LOAN_REGRESSION_BY_VERSION_SQL = _FIT_ROWS + """,
+fit AS (SELECT version, COUNT(*) AS n, regr_intercept(y, x) AS a, regr_slope(y, x) AS b, var_pop(x) AS vx FROM rows GROUP BY version)
+SELECT f.version, f.n AS n_rows,
+       CASE WHEN f.n >= 2 AND f.vx > 0 THEN f.a END AS intercept,
+       CASE WHEN f.n >= 2 AND f.vx > 0 THEN f.b END AS slope,
+       CASE WHEN f.n >= 2 AND f.vx > 0 THEN sqrt(AVG(power(r.y - f.a - f.b * r.x, 2))) END AS rmse
+FROM fit f JOIN rows r USING (version) GROUP BY f.version, f.n, f.a, f.b, f.vx"""
+
+LOAN_RIDGE_RESIDUALS_SQL = _FIT_ROWS + """,
+t AS (SELECT AVG(x) AS mx, AVG(y) AS my, SUM((x - (SELECT AVG(x) FROM rows WHERE version = 0)) * (y - (SELECT AVG(y) FROM rows WHERE version = 0))) AS sxy,
+             SUM(power(x - (SELECT AVG(x) FROM rows WHERE version = 0), 2)) AS sxx FROM rows WHERE version = 0),
+w AS (SELECT sxy / (sxx + 1.0) AS w, my - sxy / (sxx + 1.0) * mx AS b FROM t),
+scored AS (SELECT CASE WHEN version = 0 THEN 'train' ELSE 'test' END AS set, addr_state, CAST(y AS BIGINT) AS label,
+                  (SELECT b FROM w) + (SELECT w FROM w) * x AS prediction FROM rows WHERE version IN (0, 9)),
+sets AS (SELECT set, AVG(label) AS m FROM scored GROUP BY set),
+r2 AS (SELECT s.set, 1 - SUM(power(s.label - s.prediction, 2)) / SUM(power(s.label - t.m, 2)) AS r2
+       FROM scored s JOIN sets t USING (set) GROUP BY s.set)
+SELECT s.set, s.addr_state, s.label, s.prediction, s.label - s.prediction AS residual, r2.r2
+FROM scored s JOIN r2 USING (set)"""
