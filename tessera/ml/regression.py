@@ -86,6 +86,10 @@ def hyperband(
     best 1/eta for the next rung. Inputs should be cached by the caller.
     """
     rng = np.random.default_rng(seed)
+    # The penalty is searched on the scale of sum-of-squares ridge,
+    # sum (y - yhat)^2 + reg |w|^2; MLlib's objective averages the loss over
+    # the rows, so its regParam is reg / n.
+    n_train = max(1, train.count())
     s_max = int(math.floor(math.log(max_iter) / math.log(eta) + 1e-9))
     best = None
     tried = 0
@@ -97,7 +101,7 @@ def hyperband(
             budget = max(1, int(round(r * eta ** i)))
             models = []
             for reg in cands:
-                lr = LinearRegression(featuresCol=features, labelCol=label, regParam=float(reg), elasticNetParam=0.0,
+                lr = LinearRegression(featuresCol=features, labelCol=label, regParam=float(reg) / n_train, elasticNetParam=0.0,
                                       solver="l-bfgs", maxIter=budget, standardization=False)
                 models.append((reg, lr.fit(train)))
                 tried += 1
