@@ -38,12 +38,23 @@ ACCESS_LOG_COLUMNS = [
 ]
 
 
-def _groups(line: Column, pattern: str, n: int) -> Column:
-    """Array of the n capture groups of ``pattern`` in ``line`` (NULL when the
-    line does not match)."""
-    packed = F.split(F.regexp_replace(line, pattern, _SEP.join(f"${i}" for i in range(1, n + 1))), _SEP)
+def _with_groups(df: DataFrame, line: Column, pattern: str, n: int, name: str) -> DataFrame:
+    """Add column ``name``: the array of the n capture groups of ``pattern``
+    in ``line``, NULL when the line does not match.
+
+    Each step is its own projection that the next one reads by name, so
+    the optimizer keeps the regular expressions from being copied into
+    every field that uses them."""
+    ok, packed = f"{name}_ok", f"{name}_packed"
+    df = df.withColumn(ok, line.rlike(pattern))
+    df = df.withColumn(
+        packed,
+        F.when(F.col(ok), F.split(F.regexp_replace(line, pattern, _SEP.join(f"${i}" for i in range(1, n + 1))), _SEP)),
+    )
     exact = F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, n + 1)])
-    return F.when(line.rlike(pattern), F.when(F.size(packed) == n, packed).otherwise(exact))
+    return df.withColumn(
+        name, F.when(F.size(F.col(packed)) == n, F.col(packed)).otherwise(F.when(F.col(ok), exact))
+    ).drop(ok, packed)
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", file_col: str = "log_file") -> DataFrame:
@@ -53,21 +64,25 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", file_col: str = "
     pass feeds both the parsed table and the quarantine.
     """
     line = F.col(line_col)
-    main = _groups(line, MAIN_LAYOUT, MAIN_GROUPS)
-    common = _groups(line, COMMON_LAYOUT, COMMON_GROUPS)
-    g = F.coalesce(main, common)
-    is_main = main.isNotNull()
+    df = lines.select(F.col(file_col).alias("log_file"), line.alias("line"))
+    df = _with_groups(df, F.col("line"), MAIN_LAYOUT, MAIN_GROUPS, "_main")
+    df = df.withColumn("_is_main", F.col("_main").isNotNull())
+    # The common layout is only tried on lines the main layout rejected.
+    rest = df.withColumn("_line2", F.when(~F.col("_is_main"), F.col("line")))
+    df = _with_groups(rest, F.col("_line2"), COMMON_LAYOUT, COMMON_GROUPS, "_common")
+    df = df.withColumn("_g", F.coalesce("_main", "_common")).drop("_main", "_common", "_line2")
+    is_main = F.col("_is_main")
 
     def field(i: int) -> Column:
-        return F.get(g, i)
+        return F.get(F.col("_g"), i)
 
     def main_only(c: Column) -> Column:
         return F.when(is_main, c)
 
-    ips = F.split(field(12), ", ")
-    df = lines.select(
-        F.col(file_col).alias("log_file"),
-        line.alias("line"),
+    df = df.withColumn("_ips", main_only(F.split(field(12), ", ")))
+    df = df.select(
+        "log_file",
+        "line",
         field(0).alias("ipaddress"),
         field(1).alias("clientidentd"),
         field(2).alias("userid"),
@@ -80,7 +95,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", file_col: str = "
         main_only(field(9)).alias("referrer"),
         main_only(field(10)).alias("agent"),
         main_only(field(11)).alias("duration"),
-        *[main_only(F.try_element_at(ips, F.lit(i))).alias(f"ip{i}") for i in range(1, 5)],
+        *[F.try_element_at(F.col("_ips"), F.lit(i)).alias(f"ip{i}") for i in range(1, 5)],
     )
     return df.withColumn("parsed", F.col("event_time").isNotNull())
 
