@@ -20,6 +20,7 @@ TABLES = [
 
 
 def data_dir(scale: str = "sf0.01") -> str:
+    """A test-data folder: sf0.001, sf0.01, sf0.1 or odd."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
