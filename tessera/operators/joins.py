@@ -52,3 +52,14 @@ def range_lookup(
         & (p[point] <= exploded[hi])
     )
     return p.join(exploded, cond, "left").drop(exploded["_bucket"]).drop(p["_bucket"])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give heavy per-row work at least one partition per core.
+
+    A large input already arrives in many splits and is returned unchanged
+    (no shuffle). A file with a single row group arrives as one split; it is
+    spread round-robin so parsing or decoding does not run in one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.images.pixels import binarize, one_hot, scaled_pixels, to_images, well_formed
 from tessera.operators import matrix as mx
+from tessera.operators.joins import spread
 from tessera.operators.positions import positions, quantile_bucket
 from tessera.session import work_path
 from tessera.sources.files import read_libsvm, read_table, write_libsvm
@@ -78,7 +79,7 @@ def pixel_matrix(spark: SparkSession, root: str) -> DataFrame:
     """``(row_id, image_id, values)``: images with exactly 784 bytes in
     ``image_id`` order; ``row_id`` is the 0-based place in that order,
     numbered in parallel over ordered buckets of ``image_id``."""
-    df = digits(spark, root, ["image_id", "pixels"]).where(F.length("pixels") == PIXELS)
+    df = spread(digits(spark, root, ["image_id", "pixels"]).where(F.length("pixels") == PIXELS))
     numbered = positions(df, ["image_id"], quantile_bucket(df, "image_id"), name="row_id")
     return numbered.select("row_id", "image_id", scaled_pixels("pixels").alias("values"))
 

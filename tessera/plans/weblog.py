@@ -17,7 +17,6 @@ from tessera.operators.ranking import top_k
 from tessera.operators.sessions import sessionize
 from tessera.session import work_path
 from tessera.sources.access_log import (
-    parse_access_log,
     read_parsed_log,
     read_quarantine,
     write_parsed_log,
@@ -153,22 +152,35 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weblog_lines", ["log_file", "line"])
 
 
+# Tables written by the log job, per (application, input folder): the
+# reports of one session read the same parsed and visits tables instead of
+# parsing the raw lines again.
+_INGESTED: dict = {}
+
+
+def _ingested(spark: SparkSession, root: str) -> dict[str, str]:
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _INGESTED:
+        _INGESTED[key] = ingest_weblog(spark, root, work_path(spark, "weblog"))
+    return _INGESTED[key]
+
+
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return parse_access_log(_lines(spark, root)).where(F.col("parsed"))
+    return read_parsed_log(spark, _ingested(spark, root)["parsed"])
 
 
 def _visits(spark: SparkSession, root: str) -> DataFrame:
-    return enrich_visits(
-        _parsed(spark, root),
-        read_table(spark, root, "ip_ranges", ["ip_from", "ip_to", "cca2"]),
-        read_table(spark, root, "country_codes", ["country_name", "cca2", "cca3"]),
-    )
+    return spark.read.parquet(_ingested(spark, root)["visits"])
 
 
 def ingest_weblog(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """The whole log job: parse ``weblog_lines`` into ``out/parsed`` (with the
     quarantine in the same table), then write the enriched visits to
-    ``out/visits``. A rerun replaces both tables."""
+    ``out/visits``. A rerun replaces both tables.
+
+    Parsing is written out before anything filters on it: a filter over
+    parsed fields would otherwise be pushed below the parse and repeat its
+    regular expressions. Readers prune to the ``status`` partition."""
     parsed_path = write_parsed_log(_lines(spark, root), f"{out}/parsed")
     visits = enrich_visits(
         read_parsed_log(spark, parsed_path),
@@ -180,15 +192,13 @@ def ingest_weblog(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
 
 def weblog_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed access-log rows, written as a table (with its quarantine)."""
-    path = write_parsed_log(_lines(spark, root), work_path(spark, "weblog-parsed"))
-    return read_parsed_log(spark, path)
+    """Parsed access-log rows, from the table the log job wrote."""
+    return _parsed(spark, root)
 
 
 def weblog_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines no layout accepts, copied verbatim into the quarantine."""
-    path = write_parsed_log(_lines(spark, root), work_path(spark, "weblog-parsed"))
-    return read_quarantine(spark, path)
+    """Lines no layout accepts, from the quarantine the log job wrote."""
+    return read_quarantine(spark, _ingested(spark, root)["parsed"])
 
 
 def ip_geolocate(spark: SparkSession, root: str) -> DataFrame:
@@ -208,9 +218,9 @@ def agent_families(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weblog_enrich_visits(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole log job and return the visits table it wrote."""
-    paths = ingest_weblog(spark, root, work_path(spark, "weblog"))
-    return spark.read.parquet(paths["visits"])
+    """Run the whole log job (once per session and input) and return the
+    visits table it wrote."""
+    return _visits(spark, root)
 
 
 def users_by_browser(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_log_time
+from tessera.operators.joins import spread
 
 _REQUEST = r'"([^ "]*) ([^ "]*) ([^ "]*)"'
 _HEAD = r"^(\S+) (\S+) (\S+) \[([^\]]*)\]"
@@ -109,7 +110,7 @@ def write_parsed_log(lines: DataFrame, path: str) -> str:
     (``status=parsed``, raw line dropped) and the quarantine
     (``status=rejected``, only file and line kept verbatim). One scan and one
     write feed both; readers prune to the partition they need."""
-    df = parse_access_log(lines)
+    df = parse_access_log(spread(lines))
     fields = [c for c in ACCESS_LOG_COLUMNS if c != "log_file"]
     out = df.select(
         "log_file",
