@@ -143,9 +143,11 @@ def latest_per_key(updates: DataFrame, key: str = "loan_id") -> DataFrame:
     return updates.groupBy(key).agg(best.alias("_u")).select(key, "_u.*")
 
 
-def apply_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one correction batch (upserts and deletes) to the loan table."""
-    return merge_upsert(table, latest_per_key(batch), "loan_id", CORRECTED_COLUMNS, op="op")
+def apply_batch(table: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """Apply one correction batch (upserts and deletes) to the loan table.
+    ``batch_rows`` (the batch's row count, when known) bounds the reduced
+    source, so it can be broadcast without another counting pass."""
+    return merge_upsert(table, latest_per_key(batch), "loan_id", CORRECTED_COLUMNS, op="op", source_rows=batch_rows)
 
 
 def base_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -175,15 +177,23 @@ def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_ba
         if b.batch_no <= t.latest_version():
             continue
         current = t.read()
-        nxt = apply_batch(current, updates.where(F.col("batch_no") == b.batch_no))
+        nxt = apply_batch(current, updates.where(F.col("batch_no") == b.batch_no), b.n)
         # The current version is read back from its files, so each batch
         # starts from a one-scan plan rather than the whole chain of merges.
         t.overwrite(nxt, "merge", source_rows=b.n, valid_from=b.t)
     return t
 
 
+# The maintained loan table per (application, input folder): the history,
+# detail and time-travel reports of one session read the same table.
+_LOAN_TABLES: dict = {}
+
+
 def _loan_table(spark: SparkSession, root: str) -> VersionedTable:
-    return maintain_loan_table(spark, root, work_path(spark, "loan-table"))
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _LOAN_TABLES:
+        _LOAN_TABLES[key] = maintain_loan_table(spark, root, work_path(spark, "loan-table"))
+    return _LOAN_TABLES[key]
 
 
 def loan_table_upsert(spark: SparkSession, root: str) -> DataFrame:
