@@ -1,0 +1,37 @@
+"""Applying an imported neural-network graph (ONNX) to a table of images."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_graph(spark: SparkSession, path: str) -> bytes:
+    """The graph file's bytes, read through Spark so the path may be on any
+    file system the cluster can reach (the file is model-sized)."""
+    return bytes(spark.read.format("binaryFile").load(path).select("content").collect()[0].content)
+
+
+def score_graph(df: DataFrame, graph: bytes, key: str, pixels: str, input_name: str, side: int = 28) -> DataFrame:
+    """``(key, outputs array<float>, predicted int)`` for every row: pixel
+    bytes scaled to [0, 1] are fed to the graph a whole Arrow batch at a
+    time; each task opens one inference session and reuses it."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import onnxruntime as ort
+
+        session = ort.InferenceSession(graph, providers=["CPUExecutionProvider"])
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack([np.frombuffer(p, dtype=np.uint8) / 255.0 for p in pdf[pixels]]).astype(np.float32)
+            out = session.run(None, {input_name: x.reshape(len(pdf), side * side)})[0]
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "outputs": list(out), "predicted": out.argmax(axis=1).astype("int32")})
+
+    return df.select(key, pixels).mapInPandas(run, f"{key} bigint, outputs array<float>, predicted int")
+
+
+__all__ = ["read_graph", "score_graph"]
