@@ -47,13 +47,20 @@ def _moments(long: DataFrame) -> DataFrame:
 
 def _bucket_of(x: Column, bounds: Column, levels: int) -> Column:
     """Index of the bucket holding ``x`` for ascending ``bounds`` of length
-    2^levels - 1: a binary search written as a fixed number of steps."""
+    2^levels - 1: a binary search written as a fixed number of steps. The
+    value travels in the accumulator, so the step function refers to
+    nothing outside itself but the constant bounds."""
     steps = F.array(*[F.lit(2 ** k) for k in reversed(range(levels))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda acc, step: F.when(x >= F.element_at(bounds, acc + step), acc + step).otherwise(acc),
-    )
+    start = F.struct(x.alias("x"), F.lit(0).alias("i"))
+
+    def step(acc: Column, size: Column) -> Column:
+        nxt = acc["i"] + size
+        return F.struct(
+            acc["x"].alias("x"),
+            F.when(acc["x"] >= F.element_at(bounds, nxt), nxt).otherwise(acc["i"]).alias("i"),
+        )
+
+    return F.aggregate(steps, start, step, lambda acc: acc["i"])
 
 
 def value_ranks(long: DataFrame) -> DataFrame:
