@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +24,19 @@ def row_sums(m: DataFrame) -> DataFrame:
 
 
 def matmul_vector(m: DataFrame, w: Sequence[float]) -> DataFrame:
-    """``X %*% w`` for a small weight vector, shipped inside the expression."""
-    wv = F.array(*[F.lit(float(x)) for x in w])
-    prod = F.zip_with("values", wv, lambda a, b: a * b)
-    return m.select("row_id", F.aggregate(prod, F.lit(0.0), lambda acc, x: acc + x).alias("y"))
+    """``X %*% w`` for a small weight vector. A row is hundreds of values
+    wide, and an array lambda would run interpreted per element; here each
+    Arrow batch of rows becomes one NumPy matrix product, with ``w``
+    (bounded by the column count) shipped in the function."""
+    wv = np.asarray(w, dtype=np.float64)
+
+    @F.pandas_udf("double")
+    def dot(values: pd.Series) -> pd.Series:
+        if values.empty:
+            return pd.Series([], dtype="float64")
+        return pd.Series(np.stack(values.to_numpy()) @ wv)
+
+    return m.select("row_id", dot("values").alias("y"))
 
 
 def relu(m: DataFrame, shift: float = 0.0) -> DataFrame:
