@@ -81,33 +81,48 @@ def classify_agents(agents: DataFrame, agent: str = "agent") -> DataFrame:
     )
 
 
-def enrich_visits(parsed: DataFrame, ranges: DataFrame, countries: DataFrame) -> DataFrame:
-    """Visits with visitor id, country and agent families.
-
-    The expensive lookups run once per distinct value: addresses and agents
-    are reduced to a visitor dimension (one row per distinct ``(ip1, agent)``,
-    found by a map-side partial aggregation), enriched there, and joined back
-    to the visits on the visitor id. Keying that join on the visitor rather
-    than the address spreads a shared gateway address across many keys;
-    adaptive execution splits any remaining hot partition.
-    """
-    base = parsed.where(F.col("ip1").isNotNull() & F.col("agent").isNotNull()).withColumn(
+def _with_visitor(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("ip1").isNotNull() & F.col("agent").isNotNull()).withColumn(
         "visitor_id", visitor_id("ip1", "agent")
     )
-    pairs = base.select("visitor_id", "ip1", "agent").distinct()
+
+
+def visitor_pairs(parsed: DataFrame) -> DataFrame:
+    """One row per distinct ``(visitor_id, ip1, agent)``, found by a
+    map-side partial aggregation."""
+    return _with_visitor(parsed).select("visitor_id", "ip1", "agent").distinct()
+
+
+def visitor_dimension(pairs: DataFrame, ranges: DataFrame, countries: DataFrame) -> DataFrame:
+    """Country and agent families per visitor: one lookup per distinct
+    address and one classification per distinct agent of ``pairs``."""
     geo = geolocate_ips(pairs.select(F.col("ip1").alias("ip")).distinct(), ranges, countries)
     families = classify_agents(pairs.select("agent").distinct())
-    dim = (
+    return (
         pairs.join(geo.select(F.col("ip").alias("ip1"), "cca3"), "ip1", "left")
         .join(families, "agent")
         .select("visitor_id", "cca3", "browser_family", "os_family")
     )
-    return base.join(dim, "visitor_id").select(
+
+
+def attach_visitors(parsed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Visits: parsed rows with both keys, joined to the visitor dimension
+    on the visitor id. Keying the join on the visitor rather than the
+    address spreads a shared gateway address across many keys; adaptive
+    execution splits any remaining hot partition."""
+    return _with_visitor(parsed).join(dim, "visitor_id").select(
         "visitor_id", "cca3", "event_time", "browser_family", "os_family",
         "endpoint", "referrer", "method", "response_code", "content_size",
     )
 
 
+def enrich_visits(parsed: DataFrame, ranges: DataFrame, countries: DataFrame) -> DataFrame:
+    """Visits with visitor id, country and agent families, as one lazy plan
+    (the log job writes the intermediate tables instead; see
+    :func:`ingest_weblog`)."""
+    return attach_visitors(parsed, visitor_dimension(visitor_pairs(parsed), ranges, countries))
+
+
 def browser_report(visits: DataFrame, k: int | None = 10) -> DataFrame:
     """Distinct visitors and events per browser family; the top ``k`` by
     visitors (ties by family name) or all groups when ``k`` is None."""
@@ -175,20 +190,26 @@ def _visits(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_weblog(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """The whole log job: parse ``weblog_lines`` into ``out/parsed`` (with the
-    quarantine in the same table), then write the enriched visits to
-    ``out/visits``. A rerun replaces both tables.
+    quarantine in the same table), write the visitor dimension
+    (``out/visitors``: country and agent families per visitor id), then the
+    enriched visits (``out/visits``). A rerun replaces every table.
 
     Parsing is written out before anything filters on it: a filter over
     parsed fields would otherwise be pushed below the parse and repeat its
     regular expressions. Readers prune to the ``status`` partition."""
     parsed_path = write_parsed_log(_lines(spark, root), f"{out}/parsed")
-    visits = enrich_visits(
-        read_parsed_log(spark, parsed_path),
+    parsed = read_parsed_log(spark, parsed_path)
+    # The distinct pairs are written once, so the address and agent lookups
+    # read this small table instead of scanning the parsed log again each.
+    visitor_pairs(parsed).write.mode("overwrite").parquet(f"{out}/pairs")
+    dim = visitor_dimension(
+        spark.read.parquet(f"{out}/pairs"),
         read_table(spark, root, "ip_ranges", ["ip_from", "ip_to", "cca2"]),
         read_table(spark, root, "country_codes", ["country_name", "cca2", "cca3"]),
     )
-    visits.write.mode("overwrite").parquet(f"{out}/visits")
-    return {"parsed": parsed_path, "visits": f"{out}/visits"}
+    dim.write.mode("overwrite").parquet(f"{out}/visitors")
+    attach_visitors(parsed, spark.read.parquet(f"{out}/visitors")).write.mode("overwrite").parquet(f"{out}/visits")
+    return {"parsed": parsed_path, "visitors": f"{out}/visitors", "visits": f"{out}/visits"}
 
 
 def weblog_parse(spark: SparkSession, root: str) -> DataFrame:
