@@ -459,3 +459,25 @@ def loan_run_log(spark: SparkSession, root: str) -> DataFrame:
     )
     runs.write.mode("overwrite").parquet(f"{runs_root}/runs")
     return spark.read.parquet(f"{runs_root}/runs")
+
+
+# ---------------------------------------------------------------- credit outcome report
+
+BAD_STATUSES = ["Charged Off", "Default"]
+
+
+def grade_outcomes(df: DataFrame) -> DataFrame:
+    """Per grade: loans, loans with a known status, and the share of those
+    charged off or in default (NULL when no status is known)."""
+    known = F.col("loan_status").isNotNull()
+    bad = F.col("loan_status").isin(*BAD_STATUSES)
+    return df.groupBy("grade").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(known).alias("known_status"),
+        (F.count_if(bad) / F.nullif(F.count_if(known), F.lit(0))).alias("bad_share"),
+    )
+
+
+def loan_outcomes_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Charged-off or default share per grade, over all loan rows."""
+    return grade_outcomes(loans(spark, root, ["grade", "loan_status"]))

@@ -203,3 +203,8 @@ r2 AS (SELECT s.set, 1 - SUM(power(s.label - s.prediction, 2)) / SUM(power(s.lab
        FROM scored s JOIN sets t USING (set) GROUP BY s.set)
 SELECT s.set, s.addr_state, s.label, s.prediction, s.label - s.prediction AS residual, r2.r2
 FROM scored s JOIN r2 USING (set)"""
+
+LOAN_OUTCOMES_BY_GRADE_SQL = """
+SELECT grade, COUNT(*) AS loans, COUNT(loan_status) AS known_status,
+       COUNT(*) FILTER (WHERE loan_status IN ('Charged Off', 'Default')) / NULLIF(COUNT(loan_status), 0) AS bad_share
+FROM loans GROUP BY grade"""

@@ -272,3 +272,17 @@ def weblog_sessions(spark: SparkSession, root: str) -> DataFrame:
 def approx_users_by_browser(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct visitors and exact events for every browser family."""
     return approx_browser_report(_visits(spark, root))
+
+
+def endpoint_report(visits: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` endpoints with the most visits, with distinct visitors;
+    ties by endpoint. NULL endpoints are not counted."""
+    g = visits.where(F.col("endpoint").isNotNull()).groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("visitor_id").alias("users")
+    )
+    return top_k(g, "visits", k, ["endpoint"])
+
+
+def top_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten endpoints by visits, with distinct visitors."""
+    return endpoint_report(_visits(spark, root), 10)

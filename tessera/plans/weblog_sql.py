@@ -155,3 +155,8 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
        time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
        COUNT(*) AS events
 FROM parsed GROUP BY 1, 2"""
+
+TOP_ENDPOINTS_SQL = "WITH " + VISITS_CTE + """
+SELECT endpoint, COUNT(*) AS visits, COUNT(DISTINCT visitor_id) AS users
+FROM visits WHERE endpoint IS NOT NULL GROUP BY endpoint
+ORDER BY visits DESC, endpoint COLLATE "binary" LIMIT 10"""
