@@ -15,6 +15,7 @@ from tessera.operators.joins import broadcast_small
 from tessera.operators.stats import approx_quantiles, categorical_stats, scale_stats, univariate_profile
 from tessera.session import work_path
 from tessera.sources.files import read_table
+from tessera.tables.changelog import ChangeLogTable
 from tessera.tables.corrections import SchemaMismatch, delete_where, merge_upsert, update_where
 from tessera.tables.versioned import VersionedTable
 
@@ -155,15 +156,18 @@ def base_loans(spark: SparkSession, root: str) -> DataFrame:
     return loans(spark, root).dropDuplicates(["loan_id"])
 
 
-def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_batch: int | None = None) -> VersionedTable:
+def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_batch: int | None = None) -> ChangeLogTable:
     """Keep a versioned loan table current: version 0 from ``loans``, then
     version b for each correction batch b in ascending order.
 
+    The table is kept merge-on-read: committing a batch writes only the
+    batch (reduced to the latest row per loan), and a read resolves the
+    batches up to the requested version against the full copy in one join.
     Committed versions are skipped, so a rerun after a stop resumes at the
     first uncommitted batch and rerunning a committed batch changes nothing.
     Each version's time is the latest ``changed_at`` of its batch.
     """
-    t = VersionedTable(spark, table_root)
+    t = ChangeLogTable(spark, table_root, "loan_id", CORRECTED_COLUMNS)
     updates = read_table(spark, root, "loan_updates")
     if not t.exists():
         t.create(base_loans(spark, root), source_rows=loans(spark, root, ["loan_id"]).count())
@@ -176,11 +180,7 @@ def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_ba
             break
         if b.batch_no <= t.latest_version():
             continue
-        current = t.read()
-        nxt = apply_batch(current, updates.where(F.col("batch_no") == b.batch_no), b.n)
-        # The current version is read back from its files, so each batch
-        # starts from a one-scan plan rather than the whole chain of merges.
-        t.overwrite(nxt, "merge", source_rows=b.n, valid_from=b.t)
+        t.add_batch(b.batch_no, updates.where(F.col("batch_no") == b.batch_no), source_rows=b.n, valid_from=b.t)
     return t
 
 
@@ -189,7 +189,7 @@ def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_ba
 _LOAN_TABLES: dict = {}
 
 
-def _loan_table(spark: SparkSession, root: str) -> VersionedTable:
+def _loan_table(spark: SparkSession, root: str) -> ChangeLogTable:
     key = (spark.sparkContext.applicationId, root)
     if key not in _LOAN_TABLES:
         _LOAN_TABLES[key] = maintain_loan_table(spark, root, work_path(spark, "loan-table"))
@@ -208,15 +208,15 @@ def loan_merge_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_read_version(spark: SparkSession, root: str, version: int = 5) -> DataFrame:
-    """The loan table as of version 5 (time travel by number)."""
-    t = _loan_table(spark, root)
-    ok = [v for v in [r.version for r in t.history().collect()] if v <= version]
-    return t.read(max(ok))
+    """The loan table as of version 5 (time travel by number): the newest
+    version numbered at most 5."""
+    return _loan_table(spark, root).read(version)
 
 
 def table_read_as_of(spark: SparkSession, root: str, ts: datetime = datetime(2018, 3, 1)) -> DataFrame:
     """The loan table as it stood at 2018-03-01 00:00 UTC."""
-    return _loan_table(spark, root).read_as_of(ts)
+    t = _loan_table(spark, root)
+    return t.read(t.version_at(ts))
 
 
 def table_history(spark: SparkSession, root: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_correction_job_resumes(spark, tmp_path):
         .write.parquet(f"{root}/loan_updates.parquet")
     table_root = str(tmp_path / "loan-table")
     maintain_loan_table(spark, root, table_root, upto_batch=1)
-    assert VersionedTable(spark, table_root).latest_version() == 1
+    assert maintain_loan_table(spark, root, table_root, upto_batch=1).latest_version() == 1
     again = maintain_loan_table(spark, root, table_root)
     again = maintain_loan_table(spark, root, table_root)
     hist = [(r.version, r.operation) for r in again.history().collect()]
@@ -103,3 +103,4 @@ def test_correction_job_resumes(spark, tmp_path):
     assert (rows[2].addr_state, rows[2].member_id, rows[2].loan_status) == ("EE", None, None)
     assert (rows[4].addr_state, rows[4].member_id) == ("DD", None)
     assert sorted(r.loan_id for r in again.read(1).collect()) == [1, 3]
+    assert [(r.version, r.rows_after) for r in again.history().collect()] == [(0, 3), (1, 2), (2, 3), (3, 4)]
