@@ -1,9 +1,11 @@
 """Versioned tables on plain Parquet, and pure DataFrame corrections."""
 
+from tessera.tables.changelog import ChangeLogTable
 from tessera.tables.corrections import delete_where, enforce_schema, evolve_schema, merge_upsert, update_where
 from tessera.tables.versioned import SchemaMismatch, VersionedTable
 
 __all__ = [
+    "ChangeLogTable",
     "SchemaMismatch",
     "VersionedTable",
     "delete_where",
