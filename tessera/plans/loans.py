@@ -156,7 +156,13 @@ def base_loans(spark: SparkSession, root: str) -> DataFrame:
     return loans(spark, root).dropDuplicates(["loan_id"])
 
 
-def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_batch: int | None = None) -> ChangeLogTable:
+# Batches between full copies of the loan table: bounds how many batches a
+# read resolves, at the cost of one full write per this many batches.
+COMPACT_EVERY = 10
+
+
+def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_batch: int | None = None,
+                        compact_every: int | None = COMPACT_EVERY) -> ChangeLogTable:
     """Keep a versioned loan table current: version 0 from ``loans``, then
     version b for each correction batch b in ascending order.
 
@@ -165,7 +171,9 @@ def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_ba
     batches up to the requested version against the full copy in one join.
     Committed versions are skipped, so a rerun after a stop resumes at the
     first uncommitted batch and rerunning a committed batch changes nothing.
-    Each version's time is the latest ``changed_at`` of its batch.
+    Each version's time is the latest ``changed_at`` of its batch. Every
+    ``compact_every`` committed batches a new full copy is written, so a
+    read never resolves more than that many batches.
     """
     t = ChangeLogTable(spark, table_root, "loan_id", CORRECTED_COLUMNS)
     updates = read_table(spark, root, "loan_updates")
@@ -181,6 +189,8 @@ def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_ba
         if b.batch_no <= t.latest_version():
             continue
         t.add_batch(b.batch_no, updates.where(F.col("batch_no") == b.batch_no), source_rows=b.n, valid_from=b.t)
+        if compact_every and t.batches_since_copy() >= compact_every:
+            t.compact()
     return t
 
 

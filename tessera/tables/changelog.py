@@ -12,6 +12,8 @@ the size of the correction, not of the table. Reading version v reduces the
 batches up to v to the last operation per key (a small aggregation) and
 joins it once to the full copy. Row counts per version are kept
 incrementally from the batch keys and the copy's key column.
+:meth:`ChangeLogTable.compact` writes a newer full copy (``base_v=N/``);
+reads then start from the newest copy at or before the version asked for.
 
 Resolution rules for a key whose last operation up to v is in batch b:
 a delete removes it; an upsert sets the corrected columns and keeps the
@@ -67,14 +69,45 @@ class ChangeLogTable:
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/history")
         self._cached = self._log() + entry.collect()
 
+    # ------------------------------------------------------------ full copies
+    def _compactions(self) -> list[int]:
+        try:
+            rows = self.spark.read.schema("version int").parquet(f"{self.root}/compactions").collect()
+        except Exception:
+            return []
+        return sorted(r.version for r in rows)
+
+    def _base_for(self, version: int) -> tuple[int, str]:
+        """The newest full copy at or before ``version``."""
+        done = [v for v in self._compactions() if v <= version]
+        if not done:
+            return 0, f"{self.root}/base"
+        return done[-1], f"{self.root}/base_v={done[-1]}"
+
+    def batches_since_copy(self) -> int:
+        """Committed batches after the newest full copy."""
+        start = max([0] + self._compactions())
+        return sum(1 for r in self._log() if r.version > start)
+
+    def compact(self, version: int | None = None) -> int:
+        """Write the table as of ``version`` (latest by default) as a new full
+        copy, so later reads resolve only the batches after it. Versions
+        and their contents do not change; earlier versions keep reading
+        from the earlier copy."""
+        v = self.latest_version() if version is None else version
+        self.read(v).write.mode("overwrite").parquet(f"{self.root}/base_v={v}")
+        self.spark.createDataFrame([(v,)], "version int").coalesce(1).write.mode("append").parquet(
+            f"{self.root}/compactions")
+        return v
+
     # ------------------------------------------------------------ writes
     def create(self, df: DataFrame, source_rows: int | None = None) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/base")
         n = self.spark.read.parquet(f"{self.root}/base").count()
         self._record(0, "create", source_rows, n, None, df.schema.json())
 
-    def _changes(self, upto: int) -> DataFrame | None:
-        versions = [r.version for r in self._log() if 0 < r.version <= upto]
+    def _changes(self, upto: int, after: int = 0) -> DataFrame | None:
+        versions = [r.version for r in self._log() if after < r.version <= upto]
         if not versions:
             return None
         return self.spark.read.parquet(*[f"{self.root}/changes/{self.batch}={v}" for v in versions])
@@ -102,10 +135,11 @@ class ChangeLogTable:
     def _present(self, keys: DataFrame, upto: int) -> DataFrame:
         """Whether each of ``keys`` exists at version ``upto``."""
         keys = broadcast_small(keys)
-        base_keys = self.spark.read.parquet(f"{self.root}/base").select(self.key).join(
+        start, base_path = self._base_for(upto)
+        base_keys = self.spark.read.parquet(base_path).select(self.key).join(
             keys, self.key, "left_semi").select(self.key, F.lit(True).alias("_in_base"))
         state = keys.join(base_keys, self.key, "left")
-        ch = self._changes(upto)
+        ch = self._changes(upto, start)
         if ch is not None:
             last = ch.join(keys, self.key, "left_semi").groupBy(self.key).agg(
                 F.max_by(F.col(self.op), F.col(self.batch)).alias("_last_op"))
@@ -120,8 +154,9 @@ class ChangeLogTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (latest when None)."""
         v = self.latest_version() if version is None else version
-        base = self.spark.read.parquet(f"{self.root}/base")
-        ch = self._changes(v)
+        start, base_path = self._base_for(v)
+        base = self.spark.read.parquet(base_path)
+        ch = self._changes(v, start)
         if ch is None:
             return base
         last = ch.groupBy(self.key).agg(
@@ -170,7 +205,8 @@ class ChangeLogTable:
         full copy plus the batches up to it)."""
         v = self.latest_version() if version is None else version
         row = [r for r in self._log() if r.version == v][0]
-        paths = [f"{self.root}/base"] + [f"{self.root}/changes/{self.batch}={r.version}" for r in self._log() if 0 < r.version <= v]
+        start, base_path = self._base_for(v)
+        paths = [base_path] + [f"{self.root}/changes/{self.batch}={r.version}" for r in self._log() if start < r.version <= v]
         files = None
         for p in paths:
             part = self.spark.read.parquet(p).select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
