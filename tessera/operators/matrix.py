@@ -34,7 +34,11 @@ def matmul_vector(m: DataFrame, w: Sequence[float]) -> DataFrame:
     def dot(values: pd.Series) -> pd.Series:
         if values.empty:
             return pd.Series([], dtype="float64")
-        return pd.Series(np.stack(values.to_numpy()) @ wv)
+        width = len(wv)
+        # A NULL row or cell gives a NULL product, as in SQL arithmetic.
+        rows = np.stack([np.full(width, np.nan) if v is None else np.asarray(v, dtype=np.float64) for v in values])
+        out = pd.Series(rows @ wv)
+        return out.where(~np.isnan(rows).any(axis=1), None)
 
     return m.select("row_id", dot("values").alias("y"))
 

@@ -189,3 +189,11 @@ def test_weighted_f1_brute_force(spark):
         r = tp / lc
         acc += (2 * p * r / (p + r) if p + r else 0.0) * lc / total
     assert got == pytest.approx(acc)
+
+
+def test_matmul_null_cells(spark):
+    from tessera.operators.matrix import matmul_vector
+
+    m = spark.createDataFrame([(0, [1.0, 2.0]), (1, [None, 1.0]), (2, None)], "row_id long, values array<double>")
+    got = {r.row_id: r.y for r in matmul_vector(m, [0.5, 2.0]).collect()}
+    assert got == {0: 4.5, 1: None, 2: None}
