@@ -208,3 +208,8 @@ LOAN_OUTCOMES_BY_GRADE_SQL = """
 SELECT grade, COUNT(*) AS loans, COUNT(loan_status) AS known_status,
        COUNT(*) FILTER (WHERE loan_status IN ('Charged Off', 'Default')) / NULLIF(COUNT(loan_status), 0) AS bad_share
 FROM loans GROUP BY grade"""
+
+LOAN_STATE_STREAM_HOT_TOTAL_SQL = """
+WITH s AS (SELECT addr_state, COUNT(*) AS n FROM loans WHERE addr_state IS NOT NULL
+           GROUP BY 1 ORDER BY n DESC, addr_state COLLATE "binary" LIMIT 1)
+SELECT l.addr_state, COUNT(*) AS loans, SUM(l.loan_amnt) AS amount FROM loans l JOIN s USING (addr_state) GROUP BY 1"""
