@@ -29,6 +29,7 @@ LENGTH = 200
 LEAD = 32
 SAMPLED = LENGTH - LEAD + 1
 BLOCK = 1 << 20
+PLACE_BITS = np.uint64(21)  # a place in a block and its overhang
 BATCHES = 4
 GROUP_ROWS = 1000
 
@@ -81,7 +82,10 @@ def sampled_suffixes(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer(_bytes(text), np.uint8)
                 for low in range(0, len(data) - LENGTH + 1, BLOCK):
                     prints = _Fingerprints(data[low : low + BLOCK + LENGTH - 1])
-                    least, width = prints.all(LEAD), 1
+                    # The place in the low bits makes the first of equal leads win,
+                    # so equal windows of one repetitive text choose apart.
+                    leads, width = prints.all(LEAD), 1
+                    least = leads >> PLACE_BITS << PLACE_BITS | np.arange(len(leads), dtype=np.uint64)
                     while 2 * width <= SAMPLED:
                         least = np.minimum(least[:-width], least[width:])
                         width *= 2
@@ -89,7 +93,8 @@ def sampled_suffixes(docs: DataFrame) -> DataFrame:
                         least = np.minimum(least[: width - SAMPLED], least[SAMPLED - width :])
                     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
                     windows = np.diff(np.r_[starts, len(least)])
-                    parts.append((np.full(len(starts), doc_id), low + starts, windows, least[starts], prints.some(starts, starts + windows + LENGTH - 1)))
+                    chosen = (least[starts] & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+                    parts.append((np.full(len(starts), doc_id), low + starts, windows, leads[chosen], prints.some(starts, starts + windows + LENGTH - 1)))
             if parts:
                 doc, start, windows, suffix, body = map(np.concatenate, zip(*parts))
                 yield pd.DataFrame({"doc_id": doc, "start": start, "windows": windows, "suffix": suffix.view(np.int64), "body": body.view(np.int64)})
@@ -106,11 +111,10 @@ class SuffixLevels:
         self.repeated: list[DataFrame] = []
 
     def add(self, suffixes: DataFrame) -> None:
-        """Index a batch (suffix, windows): match it with itself and with every
-        level. A run longer than the sampling distance holds its suffix twice."""
-        array = suffixes.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.max("windows").alias("longest"))
+        """Index a batch (suffix): match it with itself and with every level."""
+        array = suffixes.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"))
         array = stored(array.sortWithinPartitions("suffix"), "suffix-array")
-        found = array.where((F.col("n") > 1) | (F.col("longest") > SAMPLED)).select("suffix")
+        found = array.where("n > 1").select("suffix")
         for _, level in self.levels:
             found = found.unionByName(array.join(level.hint("merge"), "suffix", "left_semi").select("suffix"))
         self.repeated.append(found)
@@ -215,10 +219,9 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     whole = matched.join(bodies.where("copies > 1").select("suffix", "body"), ["suffix", "body"], "left_semi").select(
         "doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("high")
     )
-    # Others share some windows at most: compare one copy of each. A run longer
-    # than the sampling distance can also repeat a window of its own.
-    groups = bodies.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.max("at.windows").alias("longest"))
-    groups = groups.where((F.col("n") > 1) | (F.col("longest") > SAMPLED)).select("suffix", (F.col("n") > GROUP_ROWS).alias("many"))
+    # Others share some windows at most: compare one copy of each.
+    groups = bodies.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = groups.select("suffix", (F.col("n") > GROUP_ROWS).alias("many"))
     wanted = bodies.join(groups, "suffix").select("suffix", "copies", "many", "at.*")
     passages = stored(_passages(docs, wanted), "passages")
     return (
