@@ -31,7 +31,8 @@ SAMPLED = LENGTH - LEAD + 1
 BLOCK = 1 << 20
 PLACE_BITS = np.uint64(21)  # a place in a block and its overhang
 BATCHES = 4
-GROUP_ROWS = 1000
+GROUP_ROWS = 20_000  # passages of under 400 bytes, compared in one task
+SLICE_ROWS = 4000
 
 _STEP = 0xD1342543DE82EF95
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -176,8 +177,8 @@ def _shared_in_groups(passages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for pdf in batches:
-            for first in range(0, len(pdf), 2 * GROUP_ROWS):
-                some = pdf.iloc[first : first + 2 * GROUP_ROWS]
+            for first in range(0, len(pdf), SLICE_ROWS):
+                some = pdf.iloc[first : first + SLICE_ROWS]
                 some = some if rest is None else pd.concat([rest, some], ignore_index=True)
                 open_group = some["suffix"] == some["suffix"].iloc[-1]
                 yield spans(some[~open_group])
