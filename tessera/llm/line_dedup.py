@@ -1,6 +1,6 @@
 """Removal of lines that repeat across a corpus, exactly or with small edits.
 
-Lines are compared by their words in lower case, without punctuation. Each
+Lines are compared by their words in lower case, without ASCII punctuation. Each
 distinct line gets a 64-bit SimHash of its longer words. Hashes that differ in at
 most three bits agree on two of five blocks, so joining on pairs of blocks
 finds all of them. An edit similarity then confirms each candidate, and of
@@ -9,7 +9,6 @@ every connected group of lines only the first occurrence stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -25,12 +24,12 @@ from tessera.llm.words import hash_words, mix, small_batches, stored
 PERCENT = 90
 BITS_APART = 3
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-SLICE = 200_000
-_WORDS = re.compile(r"\w+")
+SLICE = 100_000
+_KEEP = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
-def line_words(line: str) -> list[str]:
-    return _WORDS.findall(line.lower())
+def line_words(line: str) -> list[bytes]:
+    return line.lower().encode("utf-8", "replace").translate(_KEEP).split()
 
 
 def simhashes(hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -52,7 +51,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            ids, numbers, sizes, words = [], [], [], []
+            ids, numbers, sizes, words, whole = [], [], [], [], []
             for i, (doc_id, text) in enumerate(zip(pdf["doc_id"], pdf["text"]), 1):
                 for number, line in enumerate((text or "").split("\n")):
                     if found := line_words(line):
@@ -60,14 +59,11 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                         numbers.append(number)
                         sizes.append(len(found))
                         words += found
+                        whole.append(b" ".join(found))
                 if words and (len(words) > SLICE or i == len(pdf)):
-                    n = np.array(sizes)
-                    h = mix(hash_words(words))
-                    # The order of the words counts for the line's own hash.
-                    place = np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n)
-                    whole = np.add.reduceat(mix(h + mix(place.astype(np.uint64))), np.cumsum(n) - n)
-                    yield pd.DataFrame({"doc_id": ids, "line": numbers, "node": mix(whole).view(np.int64), "sim": simhashes(h, np.array([len(w) for w in words]), n), "n": n})
-                    ids, numbers, sizes, words = [], [], [], []
+                    sim = simhashes(mix(hash_words(words)), np.fromiter(map(len, words), np.int64, len(words)), np.array(sizes))
+                    yield pd.DataFrame({"doc_id": ids, "line": numbers, "node": hash_words(whole).view(np.int64), "sim": sim, "n": sizes})
+                    ids, numbers, sizes, words, whole = [], [], [], [], []
 
     small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, line int, node long, sim long, n int")
@@ -83,11 +79,12 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for text, want in zip(pdf["text"], pdf["want"]):
-                lines = text.split("\n")
-                rows += [(w["node"], " ".join(line_words(lines[w["line"]]))) for w in want]
-            yield pd.DataFrame(rows, columns=["node", "words"])
+            for first in range(0, len(pdf), 500):
+                rows = []
+                for text, want in zip(pdf["text"][first : first + 500], pdf["want"][first : first + 500]):
+                    lines = text.split("\n")
+                    rows += [(w["node"], b" ".join(line_words(lines[w["line"]])).decode()) for w in want]
+                yield pd.DataFrame(rows, columns=["node", "words"])
 
     want = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line")).alias("want"))
     return docs.select("doc_id", "text").join(want, "doc_id").select("text", "want").mapInPandas(run, "node long, words string")
