@@ -2,8 +2,8 @@
 
 Lines are compared by their words in lower case, without ASCII punctuation. Each
 distinct line gets a 64-bit SimHash of its longer words. Hashes that differ in at
-most three bits agree on two of five blocks, so joining on pairs of blocks
-finds all of them. An edit similarity then confirms each candidate, and of
+most two bits agree on two of four blocks, so joining on pairs of blocks finds
+all of them; a pair has 32 bits, enough to tell billions of lines apart. An edit similarity then confirms each candidate, and of
 every connected group of lines only the first occurrence stays.
 """
 
@@ -22,8 +22,8 @@ from tessera.llm.grouping import components, cross_pairs, star_pairs, with_group
 from tessera.llm.words import hash_words, mix, small_batches, stored
 
 PERCENT = 90
-BITS_APART = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BITS_APART = 2
+BLOCKS, BLOCK_BITS = 4, 16
 SLICE = 100_000
 _KEEP = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
@@ -70,7 +70,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _block_pairs() -> list:
-    part = [F.shiftrightunsigned("sim", start).bitwiseAND(F.lit((1 << width) - 1)) for start, width in BLOCKS]
+    part = [F.shiftrightunsigned("sim", BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for i in range(BLOCKS)]
     return [F.xxhash64(F.lit(i), part[a], part[b]) for i, (a, b) in enumerate(combinations(range(len(part)), 2))]
 
 
@@ -117,8 +117,10 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     links = stored(confirmed(star_pairs(members.select("bucket", "node")), texts, percent), "links")
     near = F.bit_count(F.col("l.sim").bitwiseXOR(F.col("r.sim"))) <= BITS_APART
-    more = stored(confirmed(cross_pairs(with_group(members, components(links)), near), texts, percent), "links")
-    groups = components(links.unionByName(more))
+    groups = components(links)
+    more = stored(confirmed(cross_pairs(with_group(members, groups), near), texts, percent), "links")
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
 
     grouped = with_group(lines.select("doc_id", "line", "node"), groups)
     first = grouped.groupBy("grp").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
@@ -134,7 +136,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame
     gone = repeated_lines(docs.where("doc_id IS NOT NULL"), percent).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines"))
     # Built from places, so the work is linear in the lines of a document.
     cut = F.expr(
-        "array_join(transform(array_except(sequence(0, size(split(text, '\\n')) - 1), gone_lines), "
+        "array_join(transform(array_except(sequence(0, size(text_lines) - 1), gone_lines), "
         "i -> text_lines[i]), '\\n')"
     )
     joined = docs.join(gone, "doc_id", "left").withColumn("text_lines", F.split("text", "\n"))

@@ -179,7 +179,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     more = confirmed(
         cross_pairs(stored(prefixes, "prefixes"), (100 + percent) * room >= percent * (F.col("l.n") + F.col("r.n"))), sets, percent
     )
-    groups = components(links.unionByName(stored(more, "links")))
+    more = stored(more, "links")
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
 
     return (
         found.select("doc_id", "n_shingles", "digest")
