@@ -1,6 +1,6 @@
 """Groups of linked rows, computed without listing the pairs inside a group.
 
-``star_pairs`` links the members of a bucket to one hub each. ``cross_pairs``
+``star_pairs`` pairs each row with one hub of its buckets. ``cross_pairs``
 then proposes the pairs that the hubs left open: only pairs whose members are
 not yet in one group, each with at least one member outside the bucket's
 largest group. ``components`` labels every node with the smallest node that
@@ -16,19 +16,18 @@ from tessera.llm.words import stored
 
 
 def star_pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of each member of ``members`` (bucket, node) with
-    its bucket's hub: the node that shares most buckets with others, which in
-    a group of edited copies is the least edited one."""
+    """One pair (a < b) for each node of ``members`` (bucket, node) with the hub
+    of its buckets: the node that shares most buckets with others, which in a
+    group of edited copies is the least edited one."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     degree = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("degree"))
     hubs = (
         members.join(degree, "node")
         .groupBy("bucket")
         .agg(F.max(F.struct(F.col("degree"), (-F.col("node")).alias("neg"))).alias("top"))
-        .select("bucket", (-F.col("top.neg")).alias("hub"))
     )
     return (
-        members.join(hubs, "bucket")
+        members.join(hubs, "bucket").groupBy("node").agg((-F.max("top")["neg"]).alias("hub"))
         .where(F.col("node") != F.col("hub"))
         .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         .distinct()

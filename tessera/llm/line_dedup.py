@@ -1,10 +1,11 @@
 """Removal of lines that repeat across a corpus, exactly or with small edits.
 
-Lines are compared by their words in lower case, without ASCII punctuation. Each
-distinct line gets a 64-bit SimHash of its longer words. Hashes that differ in at
-most two bits agree on two of four blocks, so joining on pairs of blocks finds
-all of them; a pair has 32 bits, enough to tell billions of lines apart. An edit similarity then confirms each candidate, and of
-every connected group of lines only the first occurrence stays.
+Lines are compared by their words in lower case, without ASCII punctuation.
+Each distinct line gets a 64-bit SimHash of its longer words. Hashes that differ
+in at most two bits agree on two of four blocks, so joining on pairs of blocks
+finds all of them; a pair has 32 bits, so few unlike lines meet. An edit
+similarity then confirms each candidate, and of every connected group of lines
+only the first occurrence stays.
 """
 
 from __future__ import annotations
