@@ -19,7 +19,7 @@ SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-SAMPLE_ROWS = 500
+SAMPLE_ROWS = 200
 
 # Rejection rules over the columns that `measured` adds. Each is true for text
 # that reads as a table, a word list, shouting or repeated filler.
@@ -69,7 +69,9 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def cascade_order(docs: DataFrame, text: str = "text", rules: dict = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second on the first ``sample_rows`` rows."""
-    sample = measured(docs.select(F.col(text).alias("text")).limit(sample_rows)).persist()
+    texts = docs.select(F.col(text).cast("string").alias("text"))
+    # take() reads only as many partitions as it needs.
+    sample = measured(docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)).persist()
     try:
         total = sample.count()
         gain = {}
