@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,19 +35,24 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
     document in its file. NULL and empty texts hold the end id alone."""
     tokenizer = tokenizer or tokenizer_path()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, ahead, part = TextEncoder(tokenizer), 0, TaskContext.get().partitionId()
-        for pdf in batches:
-            for first in range(0, len(pdf), 500):
-                some = pdf.iloc[first : first + 500]
-                ids = [encode(t).astype(np.int32) for t in some["text"]]
-                ends = ahead + np.cumsum([len(x) for x in ids])
-                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "part": part, "ahead": ends - [len(x) for x in ids], "ids": ids})
-                ahead = int(ends[-1])
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                some = batch.slice(first, 500)
+                ids = [encode(t) for t in some.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays([
+                    some.column("doc_id"),
+                    pa.array(np.full(len(ids), part, np.int32)),
+                    pa.array(ahead + ends[:-1]),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view(np.int32))),
+                ], names=["doc_id", "part", "ahead", "ids"])
+                ahead += int(ends[-1])
 
     small_batches(docs.sparkSession)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(run, SCHEMA).write.options(**FORMAT).orc(path)
+    ordered.mapInArrow(run, SCHEMA).write.options(**FORMAT).orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -59,17 +64,20 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every stored document: ``start``
     counts the ids of all documents before it."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            ids = pdf.pop("ids")
-            pdf["n_tokens"] = [len(x) for x in ids]
-            pdf["ids_crc32"] = [zlib.crc32(np.ascontiguousarray(x, "<u4")) for x in ids]
-            yield pdf
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            ends, data = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy().view(np.uint8))
+            crcs = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("part"), batch.column("ahead"), pa.array(np.diff(ends).astype(np.int64)), pa.array(crcs, pa.int64())],
+                names=["doc_id", "part", "ahead", "n_tokens", "ids_crc32"],
+            )
 
     small_batches(spark)
     stored = read_tokens(spark, path)
     # One row per file: its last document tells how many ids the file holds.
     totals = stored.groupBy("part").agg(F.sum(F.size("ids")).alias("n"))
     before = totals.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    rows = stored.mapInPandas(run, "doc_id long, part int, ahead long, n_tokens long, ids_crc32 long")
+    rows = stored.mapInArrow(run, "doc_id long, part int, ahead long, n_tokens long, ids_crc32 long")
     return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("ahead")).alias("start"), "n_tokens", "ids_crc32")
