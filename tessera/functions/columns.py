@@ -83,6 +83,9 @@ def classify_text(text, rules: Sequence[tuple[str, Sequence[Sequence[str]]]], de
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(default)))
 
 
-def date_label(ts, pattern: str = "MMM-dd HH:mm") -> Column:
-    """Readable time label with English month abbreviations."""
-    return F.date_format(_col(ts), pattern)
+def date_label(ts) -> Column:
+    """Label such as ``Mar-01 09:05`` for a time in UTC, whatever the session's zone."""
+    seconds = F.unix_seconds(_col(ts))
+    day = F.date_format(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")), "MMM-dd")
+    clock = [F.lpad(F.pmod(F.floor(seconds / unit), F.lit(size)).cast("string"), 2, "0") for unit, size in ((3600, 24), (60, 60))]
+    return F.concat(day, F.lit(" "), clock[0], F.lit(":"), clock[1])

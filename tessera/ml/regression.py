@@ -89,7 +89,8 @@ def hyperband(
     # The penalty is searched on the scale of sum-of-squares ridge,
     # sum (y - yhat)^2 + reg |w|^2; MLlib's objective averages the loss over
     # the rows, so its regParam is reg / n.
-    n_train = max(1, train.count())
+    # MLlib scales the penalty by the label's deviation; undo that.
+    n_train, spread = train.agg(F.greatest(F.count(F.lit(1)), F.lit(1)), F.coalesce(F.stddev_samp(label), F.lit(1.0))).first()
     s_max = int(math.floor(math.log(max_iter) / math.log(eta) + 1e-9))
     best = None
     tried = 0
@@ -101,7 +102,7 @@ def hyperband(
             budget = max(1, int(round(r * eta ** i)))
             models = []
             for reg in cands:
-                lr = LinearRegression(featuresCol=features, labelCol=label, regParam=float(reg) / n_train, elasticNetParam=0.0,
+                lr = LinearRegression(featuresCol=features, labelCol=label, regParam=float(reg) / n_train * spread, elasticNetParam=0.0,
                                       solver="l-bfgs", maxIter=budget, standardization=False)
                 models.append((reg, lr.fit(train)))
                 tried += 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.images.pixels import binarize, scaled_pixels
 from tessera.ml import classify as C
 from tessera.plans.digits import BINARY_THRESHOLD, digits, usable
-from tessera.session import work_path
+from tessera.session import input_state, work_path
 
 NUM_TREES = 20
 DEPTHS = [3, 5, 8]
@@ -35,7 +35,7 @@ def learning_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tuned_forest(spark: SparkSession, root: str) -> dict:
-    key = (spark.sparkContext.applicationId, root)
+    key = input_state(spark, root, "digit_images")
     if key not in _TUNED:
         rows = learning_rows(spark, root).cache()
         tuner = C.forest_tuner(NUM_TREES, DEPTHS, FOLDS, SEED, BINARY_THRESHOLD)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tessera.functions.columns import keyed_uniform
 from tessera.operators.joins import broadcast_small
 from tessera.operators.stats import approx_quantiles, categorical_stats, scale_stats, univariate_profile
-from tessera.session import work_path
+from tessera.session import input_state, work_path
 from tessera.sources.files import read_table
 from tessera.tables.changelog import ChangeLogTable
 from tessera.tables.corrections import SchemaMismatch, delete_where, merge_upsert, update_where
@@ -200,7 +200,7 @@ _LOAN_TABLES: dict = {}
 
 
 def _loan_table(spark: SparkSession, root: str) -> ChangeLogTable:
-    key = (spark.sparkContext.applicationId, root)
+    key = input_state(spark, root, "loans", "loan_updates")
     if key not in _LOAN_TABLES:
         _LOAN_TABLES[key] = maintain_loan_table(spark, root, work_path(spark, "loan-table"))
     return _LOAN_TABLES[key]

@@ -15,7 +15,7 @@ from tessera.functions.columns import classify_text, ip_to_long, visitor_id
 from tessera.operators.joins import broadcast_small, range_lookup
 from tessera.operators.ranking import top_k
 from tessera.operators.sessions import sessionize
-from tessera.session import work_path
+from tessera.session import input_state, work_path
 from tessera.sources.access_log import (
     read_parsed_log,
     read_quarantine,
@@ -146,7 +146,7 @@ def country_report(visits: DataFrame) -> DataFrame:
 def hourly_profile(visits: DataFrame) -> DataFrame:
     """Visits per UTC hour of day, ascending; empty hours absent."""
     return (
-        visits.groupBy(F.hour("event_time").alias("hour"))
+        visits.groupBy(F.expr("CAST(pmod(floor(unix_seconds(event_time) / 3600), 24) AS int)").alias("hour"))
         .agg(F.count(F.lit(1)).alias("events"))
         .orderBy("hour")
     )
@@ -174,7 +174,7 @@ _INGESTED: dict = {}
 
 
 def _ingested(spark: SparkSession, root: str) -> dict[str, str]:
-    key = (spark.sparkContext.applicationId, root)
+    key = input_state(spark, root, "weblog_lines", "ip_ranges", "country_codes")
     if key not in _INGESTED:
         _INGESTED[key] = ingest_weblog(spark, root, work_path(spark, "weblog"))
     return _INGESTED[key]

@@ -60,6 +60,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def input_state(spark: SparkSession, root: str, *names: str) -> tuple:
+    """Path, size and modification time of every file of the named tables.
+    Results kept for a later call are only valid while this is unchanged."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return (spark.sparkContext.applicationId, *sorted(found))
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -122,11 +122,17 @@ def write_parsed_log(lines: DataFrame, path: str) -> str:
     return path
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame:
+    # The schema is declared: an empty log leaves no file to infer it from.
+    fields = parse_access_log(spark.createDataFrame([], "log_file string, line string")).drop("parsed").schema
+    return spark.read.schema(fields.add("status", "string")).parquet(path)
+
+
 def read_parsed_log(spark: SparkSession, path: str) -> DataFrame:
     """The parsed rows of a table written by :func:`write_parsed_log`."""
-    return spark.read.parquet(path).where(F.col("status") == PARSED).select(*ACCESS_LOG_COLUMNS)
+    return _written(spark, path).where(F.col("status") == PARSED).select(*ACCESS_LOG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The rejected lines of a table written by :func:`write_parsed_log`."""
-    return spark.read.parquet(path).where(F.col("status") == REJECTED).select("log_file", "line")
+    return _written(spark, path).where(F.col("status") == REJECTED).select("log_file", "line")

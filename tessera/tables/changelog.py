@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import broadcast_small
-from tessera.tables.versioned import HISTORY_SCHEMA
+from tessera.tables.versioned import HISTORY_SCHEMA, later, read_if_exists
 
 ORDER = ["changed_at", "update_id"]
 
@@ -45,10 +45,7 @@ class ChangeLogTable:
 
     # ------------------------------------------------------------ history
     def history(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/history").orderBy("version")
-        except Exception:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return read_if_exists(self.spark, f"{self.root}/history", HISTORY_SCHEMA).orderBy("version")
 
     def _log(self) -> list:
         if self._cached is None:
@@ -71,11 +68,7 @@ class ChangeLogTable:
 
     # ------------------------------------------------------------ full copies
     def _compactions(self) -> list[int]:
-        try:
-            rows = self.spark.read.schema("version int").parquet(f"{self.root}/compactions").collect()
-        except Exception:
-            return []
-        return sorted(r.version for r in rows)
+        return sorted(r.version for r in read_if_exists(self.spark, f"{self.root}/compactions", "version int").collect())
 
     def _base_for(self, version: int) -> tuple[int, str]:
         """The newest full copy at or before ``version``."""
@@ -197,7 +190,7 @@ class ChangeLogTable:
         return kept.unionByName(inserted)
 
     def version_at(self, ts: datetime) -> int:
-        ok = [r.version for r in self._log() if r.valid_from is None or r.valid_from <= ts]
+        ok = [r.version for r in self._log() if not later(r.valid_from, ts)]
         return max(ok) if ok else 0
 
     def detail(self, version: int | None = None) -> DataFrame:

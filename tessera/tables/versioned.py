@@ -2,15 +2,18 @@
 
 Layout under ``root``::
 
-    data/version=N/   the rows written by version N
-    history/          one Parquet row per committed version
+    data/version=N/      the rows written by version N
+    staging/version=N/   the same before the version is committed
+    history/             one Parquet row per committed version
 
 A version is either a *base* (a full copy of the table, written by create,
 delete, update or merge) or an *append* (only the new rows). Version v reads
 the last base at or before v plus the appends after it up to v. A version
-exists once its history row is written; data written by an interrupted
-commit is never read and is replaced when that version is written again,
-so a job can resume at the first uncommitted version.
+exists once its history row is written; then its rows move from staging to
+data. Staged rows of an interrupted commit are never read and are replaced when
+that version is written again. A commit interrupted before the move is finished
+by the next handle. So ``data`` only ever holds committed rows, each once, and
+a stream may follow it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +42,23 @@ HISTORY_SCHEMA = T.StructType([
 __all__ = ["SchemaMismatch", "VersionedTable"]
 
 
+def later(valid_from: datetime | None, ts: datetime) -> bool:
+    """Whether a collected time (in this process's zone) is after ``ts``."""
+    at = ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
+    return valid_from is not None and valid_from.timestamp() > at.timestamp()
+
+
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows at ``path``, or none where it doesn't exist. Any other
+    error is raised: an unreadable table is not a missing one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """Handle on a versioned table at ``root``."""
 
@@ -52,17 +73,25 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per committed version, ascending."""
-        try:
-            h = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/history")
-        except Exception:
-            h = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return h.orderBy("version")
+        return read_if_exists(self.spark, f"{self.root}/history", HISTORY_SCHEMA).orderBy("version")
+
+    def _publish(self, version: int) -> None:
+        """Move the staged rows of a committed version to its data folder."""
+        jvm = self.spark._jvm.org.apache.hadoop.fs
+        staged, data = jvm.Path(f"{self.root}/staging/version={version}"), jvm.Path(self._data(version))
+        store = staged.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if store.exists(staged) and not store.exists(data):
+            store.mkdirs(data.getParent())
+            if not store.rename(staged, data):
+                raise OSError(f"can't move {staged} to {data}")
 
     def _log(self) -> list:
         # The history is metadata-sized: one short row per version. It is read
         # once per handle and extended by this handle's own commits.
         if self._cached_log is None:
             self._cached_log = sorted(self.history().collect(), key=lambda r: r.version)
+            if self._cached_log:
+                self._publish(self._cached_log[-1].version)
         return self._cached_log
 
     def refresh(self) -> None:
@@ -89,13 +118,15 @@ class VersionedTable:
                 source_rows: int | None, valid_from: datetime | None) -> int:
         log = self._log()
         version = (max(r.version for r in log) + 1) if log else 0
-        df.write.mode("overwrite").parquet(self._data(version))
-        written = self.spark.read.parquet(self._data(version)).count()
+        staged = f"{self.root}/staging/version={version}"
+        df.write.mode("overwrite").parquet(staged)
+        written = self.spark.read.schema(df.schema).parquet(staged).count()
         rows_after = written if kind == "base" else (log[-1].rows_after + written)
         row = (version, operation, kind, source_rows, rows_after,
                datetime.now(timezone.utc).replace(tzinfo=None), valid_from, schema.json())
         entry = self.spark.createDataFrame([row], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/history")
+        self._publish(version)
         self._cached_log = log + entry.collect()
         return version
 
@@ -150,9 +181,10 @@ class VersionedTable:
 
     def version_at(self, ts: datetime) -> int:
         """Newest version whose ``valid_from`` is at or before ``ts``; a
-        version without one (such as the first) counts as older than any time."""
+        version without one (such as the first) counts as older than any time.
+        ``ts`` is in UTC unless it names a zone."""
         log = self._log()
-        ok = [r.version for r in log if r.valid_from is None or r.valid_from <= ts]
+        ok = [r.version for r in log if not later(r.valid_from, ts)]
         return max(ok) if ok else 0
 
     def read_as_of(self, ts: datetime) -> DataFrame:
