@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import TextEncoder, tokenizer_path
+from tessera.llm.tokens import text_encoder, tokenizer_path
 from tessera.llm.words import small_batches, stored
 from tessera.operators.positions import positions
 
@@ -145,7 +145,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     more than one."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = TextEncoder(tokenizer)
+        encode = text_encoder(tokenizer)
         for pdf in batches:
             rows = []
             for doc_id, text in zip(pdf["doc_id"], pdf["text"]):

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import TextEncoder, tokenizer_path
+from tessera.llm.tokens import text_encoder, tokenizer_path
 from tessera.llm.words import small_batches
 
 FORMAT = {
@@ -36,7 +36,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
     tokenizer = tokenizer or tokenizer_path()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ahead, part = TextEncoder(tokenizer), 0, TaskContext.get().partitionId()
+        encode, ahead, part = text_encoder(tokenizer), 0, TaskContext.get().partitionId()
         for batch in batches:
             for first in range(0, len(batch), 500):
                 some = batch.slice(first, 500)

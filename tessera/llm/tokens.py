@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 from string import ascii_lowercase
 
 import numpy as np
@@ -82,3 +83,9 @@ class TextEncoder:
                 new = set(words) - {b""}
             self._learn(new)
         return np.frombuffer(b"".join(map(self.held.__getitem__, words)) + self.end, "<u4")
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, with the words it has met."""
+    return TextEncoder(path)
