@@ -211,7 +211,9 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     index = SuffixLevels()
     for i in range(batches):
         index.add(suffixes.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i))
-    matched = stored(suffixes.join(index.matches(), "suffix", "left_semi"), "matched")
+    # Stored first, so that adaptive execution can split a passage in many documents.
+    matches = stored(index.matches(), "matches")
+    matched = stored(suffixes.join(matches, "suffix", "left_semi"), "matched")
 
     # Runs that are equal as a whole are repeated as a whole.
     bodies = stored(
