@@ -15,20 +15,24 @@ from pyspark.sql import functions as F
 from tessera.llm.words import stored
 
 
-def star_pairs(members: DataFrame) -> DataFrame:
-    """One pair (a < b) for each node of ``members`` (bucket, node) with the hub
-    of its buckets: the node that shares most buckets with others, which in a
-    group of edited copies is the least edited one."""
+def star_pairs(members: DataFrame, fits: Column | None = None) -> DataFrame:
+    """One pair (a < b) for each node of ``members`` (bucket, node, ...) with the
+    hub of its buckets: the node that shares most buckets with others, which in
+    a group of edited copies is the least edited one. ``fits`` is a condition on
+    the node's row and the hub's, under the aliases ``l`` and ``r``."""
+    more = [c for c in members.columns if c not in ("bucket", "node")]
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     degree = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("degree"))
     hubs = (
         members.join(degree, "node")
         .groupBy("bucket")
-        .agg(F.max(F.struct(F.col("degree"), (-F.col("node")).alias("neg"))).alias("top"))
+        .agg(F.max(F.struct(F.col("degree"), (-F.col("node")).alias("neg"), *more)).alias("top"))
+        .select("bucket", "top", (-F.col("top.neg")).alias("node"), *(F.col(f"top.{c}") for c in more))
     )
+    linked = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.node") != F.col("r.node"))
     return (
-        members.join(hubs, "bucket").groupBy("node").agg((-F.max("top")["neg"]).alias("hub"))
-        .where(F.col("node") != F.col("hub"))
+        members.alias("l").join(hubs.alias("r"), linked if fits is None else linked & fits)
+        .groupBy(F.col("l.node").alias("node")).agg((-F.max("r.top")["neg"]).alias("hub"))
         .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         .distinct()
     )

@@ -116,8 +116,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("node", "at.doc_id", "at.line")
     texts = stored(line_texts(docs, wanted), "line-texts")
 
-    links = stored(confirmed(star_pairs(members.select("bucket", "node")), texts, percent), "links")
     near = F.bit_count(F.col("l.sim").bitwiseXOR(F.col("r.sim"))) <= BITS_APART
+    links = stored(confirmed(star_pairs(members, near), texts, percent), "links")
     groups = components(links)
     more = stored(confirmed(cross_pairs(with_group(members, groups), near), texts, percent), "links")
     if not more.isEmpty():
