@@ -1,8 +1,9 @@
 """Removal of lines that repeat across a corpus, exactly or with small edits.
 
 Lines are compared by their words in lower case, without ASCII punctuation.
-Each distinct line gets a 64-bit SimHash of its longer words. Hashes that differ
-in at most two bits agree on two of four blocks, so joining on pairs of blocks
+Each distinct line gets a 64-bit SimHash of its longer words, each counted once,
+so that a phrase repeated all over a line doesn't decide its hash. Hashes that
+differ in at most two bits agree on two of four blocks, so joining on pairs of blocks
 finds all of them; a pair has 32 bits, so few unlike lines meet. An edit
 similarity then confirms each candidate, and of every connected group of lines
 only the first occurrence stays.
@@ -47,8 +48,8 @@ def simhashes(hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, node, sim, n): each line with a word, its hash, SimHash and
-    number of words. ``line`` counts from 0."""
+    """(doc_id, line, node, sim): each line with a word, its hash and SimHash.
+    ``line`` counts from 0."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -58,16 +59,17 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                     if found := line_words(line):
                         ids.append(doc_id)
                         numbers.append(number)
+                        whole.append(b" ".join(found))
+                        found = set(found)
                         sizes.append(len(found))
                         words += found
-                        whole.append(b" ".join(found))
                 if words and (len(words) > SLICE or i == len(pdf)):
                     sim = simhashes(mix(hash_words(words)), np.fromiter(map(len, words), np.int64, len(words)), np.array(sizes))
-                    yield pd.DataFrame({"doc_id": ids, "line": numbers, "node": hash_words(whole).view(np.int64), "sim": sim, "n": sizes})
+                    yield pd.DataFrame({"doc_id": ids, "line": numbers, "node": hash_words(whole).view(np.int64), "sim": sim})
                     ids, numbers, sizes, words, whole = [], [], [], [], []
 
     small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, line int, node long, sim long, n int")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, line int, node long, sim long")
 
 
 def _block_pairs() -> list:
