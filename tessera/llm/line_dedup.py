@@ -121,9 +121,15 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     near = F.bit_count(F.col("l.sim").bitwiseXOR(F.col("r.sim"))) <= BITS_APART
     links = stored(confirmed(star_pairs(members, near), texts, percent), "links")
     groups = components(links)
-    more = stored(confirmed(cross_pairs(with_group(members, groups), near), texts, percent), "links")
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
+    # One line of each SimHash and group joins most groups that the hubs left
+    # apart; only what is still open then takes all lines.
+    for alike in (["bucket", "sim", "grp"], ["bucket", "sim", "grp", "node"]):
+        still_open = with_group(members, groups).groupBy(alike).agg(F.min("node").alias("first"))
+        more = cross_pairs(still_open.select("bucket", "sim", "grp", F.col("first").alias("node")), near)
+        more = stored(confirmed(more, texts, percent), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links)
 
     grouped = with_group(lines.select("doc_id", "line", "node"), groups)
     first = grouped.groupBy("grp").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
