@@ -7,6 +7,7 @@ from tessera.functions.columns import (
     hex_prefix_uint,
     ip_to_long,
     keyed_uniform,
+    map_distinct,
     null_to_empty,
     parse_log_time,
     visitor_id,
@@ -18,6 +19,7 @@ __all__ = [
     "hex_prefix_uint",
     "ip_to_long",
     "keyed_uniform",
+    "map_distinct",
     "null_to_empty",
     "parse_log_time",
     "visitor_id",

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Layout of the bracketed access-log time, e.g. 01/Mar/2024:05:00:00 -0500.
@@ -52,6 +52,15 @@ def null_to_empty(c) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit(""))
 
 
+def map_distinct(df: DataFrame, column: str, function: Callable, name: str, returns: str = "string") -> DataFrame:
+    """Add ``name``: a Python ``function`` of ``column``, run once for each
+    distinct non-NULL value; NULL stays NULL. SQL can call the function by the
+    same name afterwards."""
+    df.sparkSession.udf.register(name, function, returns)
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return df.join(values.select(column, F.call_function(name, F.col(column)).alias(name)), column, "left")
+
+
 def ip_to_long(ip) -> Column:
     """Dotted IPv4 text to a*2^24 + b*2^16 + c*2^8 + d; NULL unless the text is
     exactly four decimal numbers 0-255."""

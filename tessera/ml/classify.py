@@ -30,10 +30,10 @@ def forest_tuner(num_trees: int, depths: list[int], folds: int, seed: int, thres
 
 
 def tune_and_persist(train: DataFrame, tuner: CrossValidator, root: str) -> dict:
-    """Fit the tuner, save the unfitted tuner, the fitted tuner and the best
-    model under ``root``, and reload the best model."""
+    """Save the unfitted tuner under ``root``, fit the tuner reloaded from
+    there, and save and reload the fitted tuner and its best model."""
     tuner.write().overwrite().save(f"{root}/tuner")
-    fitted = tuner.fit(train)
+    fitted = CrossValidator.load(f"{root}/tuner").fit(train)
     fitted.write().overwrite().save(f"{root}/tuned")
     fitted.bestModel.write().overwrite().save(f"{root}/best")
     return {

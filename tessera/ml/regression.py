@@ -5,7 +5,7 @@ successive-halving (Hyperband) search of the ridge penalty."""
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -21,23 +21,36 @@ def fit_ols(df: DataFrame, features: str = "features", label: str = "label", int
     return lr.fit(df)
 
 
-def gram_sums(df: DataFrame, xs: Sequence[Column], y: Column) -> dict:
-    """Sufficient statistics of a linear fit in one aggregation:
-    n, sums of x, y, x x', x y and y^2 (metadata-sized for few features)."""
+def grouped_gram_sums(df: DataFrame, group: Column, xs: Sequence[Column], y: Column) -> dict:
+    """Sufficient statistics of a linear fit for each value of ``group``, in
+    one aggregation: n, sums of x, y, x x', x y and y^2. One short row per
+    group comes back, so groups and features must be few."""
     k = len(xs)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
     aggs += [F.sum(xs[i]).alias(f"sx{i}") for i in range(k)]
     aggs += [F.sum(xs[i] * y).alias(f"sxy{i}") for i in range(k)]
     aggs += [F.sum(xs[i] * xs[j]).alias(f"sxx{i}_{j}") for i in range(k) for j in range(i, k)]
-    r = df.agg(*aggs).collect()[0].asDict()
-    n = r["n"]
-    sx = np.array([r[f"sx{i}"] or 0.0 for i in range(k)])
-    sxy = np.array([r[f"sxy{i}"] or 0.0 for i in range(k)])
-    sxx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            sxx[i, j] = sxx[j, i] = r[f"sxx{i}_{j}"] or 0.0
-    return {"n": n, "sy": r["sy"] or 0.0, "syy": r["syy"] or 0.0, "sx": sx, "sxy": sxy, "sxx": sxx}
+    found = {}
+    for r in df.groupBy(group.alias("g")).agg(*aggs).collect():
+        sums = {name: r[name] or 0.0 for name in ("n", "sy", "syy")}
+        sums["sx"] = np.array([r[f"sx{i}"] or 0.0 for i in range(k)])
+        sums["sxy"] = np.array([r[f"sxy{i}"] or 0.0 for i in range(k)])
+        sums["sxx"] = np.array([[r[f"sxx{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(k)] for i in range(k)])
+        found[r.g] = sums
+    return found
+
+
+def gram_sums(df: DataFrame, xs: Sequence[Column], y: Column) -> dict:
+    """The statistics of :func:`grouped_gram_sums` over all rows."""
+    return add_sums(grouped_gram_sums(df, F.lit(0), xs, y).values(), len(xs))
+
+
+def add_sums(parts: Iterable[dict], k: int) -> dict:
+    """The statistics of several row sets together, for ``k`` features."""
+    total = {"n": 0, "sy": 0.0, "syy": 0.0, "sx": np.zeros(k), "sxy": np.zeros(k), "sxx": np.zeros((k, k))}
+    for part in parts:
+        total = {name: value + part[name] for name, value in total.items()}
+    return total
 
 
 def ridge_from_sums(s: dict, alpha: float, intercept: bool = True) -> tuple[float, np.ndarray] | None:
@@ -67,57 +80,39 @@ def predict_linear(df: DataFrame, xs: Sequence[Column], b: float, w: Sequence[fl
     return expr
 
 
-def hyperband(
-    train: DataFrame,
-    val: DataFrame,
-    features: str,
-    label: str,
-    reg_low: float,
-    reg_high: float,
-    max_iter: int = 9,
-    eta: int = 3,
-    seed: int = 7,
-) -> dict:
-    """Hyperband over the ridge penalty ``regParam`` in [reg_low, reg_high].
-
-    The budget is solver iterations (L-BFGS ``maxIter``). Each bracket draws
-    candidates from a seeded generator, fits each on ``train`` at the rung's
-    budget, scores all of them on ``val`` in one aggregation, and keeps the
-    best 1/eta for the next rung. Inputs should be cached by the caller.
-    """
+def mean_squared_error(s: dict, b: float, w: np.ndarray) -> float:
+    """Error of the fit ``b + x.w`` on the rows that ``s`` sums up."""
+    squares = s["syy"] + w @ s["sxx"] @ w + s["n"] * b * b
+    return float(max(squares - 2 * (w @ s["sxy"] + b * s["sy"] - b * (w @ s["sx"])), 0.0) / s["n"])
+
+
+def hyperband(parts: Sequence[dict], val: dict, reg_low: float, reg_high: float, eta: int = 3, seed: int = 7) -> dict | None:
+    """Hyperband over the ridge penalty in [reg_low, reg_high], on the scale of
+    ``sum (y - b - x.w)^2 + reg |w|^2``.
+
+    The budget is the number of ``parts``, disjoint shares of the training rows
+    given by their sums. Each bracket draws candidates from a seeded generator,
+    solves each exactly on the parts it may use, scores it on ``val``, and lets
+    the best 1/eta use eta times as many parts. All of it works on the sums, so
+    the data is read once for any number of candidates. None when no fit is
+    determined."""
     rng = np.random.default_rng(seed)
-    # The penalty is searched on the scale of sum-of-squares ridge,
-    # sum (y - yhat)^2 + reg |w|^2; MLlib's objective averages the loss over
-    # the rows, so its regParam is reg / n.
-    # MLlib scales the penalty by the label's deviation; undo that.
-    n_train, spread = train.agg(F.greatest(F.count(F.lit(1)), F.lit(1)), F.coalesce(F.stddev_samp(label), F.lit(1.0))).first()
-    s_max = int(math.floor(math.log(max_iter) / math.log(eta) + 1e-9))
-    best = None
-    tried = 0
-    for s in range(s_max, -1, -1):
-        n = int(math.ceil((s_max + 1) / (s + 1) * eta ** s))
-        r = max_iter * eta ** (-s)
-        cands = list(rng.uniform(reg_low, reg_high, n))
-        for i in range(s + 1):
-            budget = max(1, int(round(r * eta ** i)))
-            models = []
-            for reg in cands:
-                lr = LinearRegression(featuresCol=features, labelCol=label, regParam=float(reg) / n_train * spread, elasticNetParam=0.0,
-                                      solver="l-bfgs", maxIter=budget, standardization=False)
-                models.append((reg, lr.fit(train)))
+    k = len(val["sx"])
+    top = int(math.floor(math.log(len(parts)) / math.log(eta) + 1e-9))
+    best, tried = None, 0
+    for s in range(top, -1, -1):
+        candidates = list(rng.uniform(reg_low, reg_high, math.ceil((top + 1) / (s + 1) * eta ** s)))
+        for rung in range(s, -1, -1):
+            budget = max(1, len(parts) // eta ** rung)
+            train = add_sums(parts[:budget], k)
+            scored = []
+            for reg in candidates:
                 tried += 1
-            scored = None
-            for j, (reg, m) in enumerate(models):
-                p = m.transform(val).select(F.lit(j).alias("j"), ((F.col("prediction") - F.col(label)) ** 2).alias("se"))
-                scored = p if scored is None else scored.unionByName(p)
-            rmse = {row.j: math.sqrt(row.mse) for row in scored.groupBy("j").agg(F.avg("se").alias("mse")).collect()}
-            order = sorted(range(len(models)), key=lambda j: (rmse[j], j))
-            for j in order[:1]:
-                if best is None or rmse[j] < best["val_rmse"]:
-                    best = {"reg": float(models[j][0]), "val_rmse": rmse[j], "budget": budget,
-                            "weights": [float(v) for v in models[j][1].coefficients],
-                            "intercept": float(models[j][1].intercept)}
-            keep = max(1, int(len(models) / eta))
-            cands = [models[j][0] for j in order[:keep]]
-    best["tried"] = tried
-    return best
+                if fit := ridge_from_sums(train, reg):
+                    scored.append((mean_squared_error(val, *fit), float(reg), fit))
+            scored.sort(key=lambda row: row[:2])
+            if scored and budget == len(parts) and (best is None or scored[0][0] < best["val_rmse"] ** 2):
+                error, reg, (b, w) = scored[0]
+                best = {"reg": reg, "val_rmse": math.sqrt(error), "budget": budget, "weights": w.tolist(), "intercept": b}
+            candidates = [reg for _, reg, _ in scored[: max(1, len(candidates) // eta)]]
+    return best and {**best, "tried": tried}

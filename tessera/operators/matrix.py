@@ -13,14 +13,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.columns import keyed_uniform
 
 
+def row_total(values: str = "values") -> Column:
+    """Sum of the cells of a row."""
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+
 def row_sums(m: DataFrame) -> DataFrame:
     """``rowSums``: sum of each row."""
-    return m.select("row_id", F.aggregate("values", F.lit(0.0), lambda a, x: a + x).alias("total"))
+    return m.select("row_id", row_total().alias("total"))
+
+
+def dot(values: str, w: Sequence[float]) -> Column:
+    """Product of a narrow row with the weights ``w``."""
+    return F.aggregate(F.zip_with(values, F.array(*map(F.lit, w)), lambda x, v: x * v), F.lit(0.0), lambda a, x: a + x)
 
 
 def matmul_vector(m: DataFrame, w: Sequence[float]) -> DataFrame:
@@ -31,7 +40,7 @@ def matmul_vector(m: DataFrame, w: Sequence[float]) -> DataFrame:
     wv = np.asarray(w, dtype=np.float64)
 
     @F.pandas_udf("double")
-    def dot(values: pd.Series) -> pd.Series:
+    def product(values: pd.Series) -> pd.Series:
         if values.empty:
             return pd.Series([], dtype="float64")
         width = len(wv)
@@ -40,32 +49,33 @@ def matmul_vector(m: DataFrame, w: Sequence[float]) -> DataFrame:
         out = pd.Series(rows @ wv)
         return out.where(~np.isnan(rows).any(axis=1), None)
 
-    return m.select("row_id", dot("values").alias("y"))
+    return m.select("row_id", product("values").alias("y"))
+
+
+def relu_cells(values: str, shift: float) -> Column:
+    """``max(x - shift, 0)`` for each cell; a NULL cell stays NULL."""
+    return F.transform(values, lambda x: F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(x - shift, F.lit(0.0))))
 
 
 def relu(m: DataFrame, shift: float = 0.0) -> DataFrame:
-    """Cell-wise ``max(x - shift, 0)``; a NULL cell stays NULL."""
-    return m.select(
-        "row_id",
-        F.transform("values", lambda x: F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(x - shift, F.lit(0.0)))).alias("values"),
-    )
+    """Cell-wise ``max(x - shift, 0)``."""
+    return m.select("row_id", relu_cells("values", shift).alias("values"))
 
 
-def count_equal_cells(a: DataFrame, b: DataFrame, tol: float = 1e-12) -> DataFrame:
-    """Cells of ``a`` and ``b`` (joined on ``row_id``) equal within ``tol``,
-    and the total cell count of ``a``."""
-    j = a.select("row_id", F.col("values").alias("_a")).join(b.select("row_id", F.col("values").alias("_b")), "row_id", "full")
-    eq = F.zip_with("_a", "_b", lambda x, y: F.when(F.abs(x - y) <= tol, 1).otherwise(0))
-    return j.agg(
+def count_equal_cells(rows: DataFrame, a: str, b: str, tol: float = 1e-12) -> DataFrame:
+    """Cells of the array columns ``a`` and ``b`` equal within ``tol``, and the
+    total cell count of ``a``. Matrices from different tables are first joined
+    on ``row_id``."""
+    eq = F.zip_with(a, b, lambda x, y: F.when(F.abs(x - y) <= tol, 1).otherwise(0))
+    return rows.agg(
         F.coalesce(F.sum(F.aggregate(eq, F.lit(0), lambda s, x: s + x)), F.lit(0)).cast("bigint").alias("equal_cells"),
-        F.coalesce(F.sum(F.size("_a")), F.lit(0)).cast("bigint").alias("total_cells"),
+        F.coalesce(F.sum(F.size(a)), F.lit(0)).cast("bigint").alias("total_cells"),
     )
 
 
-def axpy(a: float, x: DataFrame, y: DataFrame) -> DataFrame:
-    """``a * X + Y`` cell-wise over rows matched on ``row_id``."""
-    j = x.select("row_id", F.col("values").alias("_x")).join(y.select("row_id", F.col("values").alias("_y")), "row_id")
-    return j.select("row_id", F.zip_with("_x", "_y", lambda p, q: F.lit(a) * p + q).alias("values"))
+def axpy(rows: DataFrame, a: float, x: str, y: str) -> DataFrame:
+    """``a * X + Y`` cell-wise for the array columns ``x`` and ``y``."""
+    return rows.select("row_id", F.zip_with(x, y, lambda p, q: F.lit(a) * p + q).alias("values"))
 
 
 def random_matrix(spark: SparkSession, rows: int, cols: int, seed: int, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
@@ -154,23 +164,10 @@ def read_matrix_csv(spark: SparkSession, path: str, shape: dict | None = None) -
     ).drop("_n")
     w = Window.partitionBy("_f", "_s").orderBy("_o")
     vals = F.transform(F.split("value", ","), lambda t: t.cast("double"))
-    m = raw.join(F.broadcast(off), ["_f", "_s"]).select(
+    m = raw.join(off, ["_f", "_s"]).select(
         (F.col("_off") + F.row_number().over(w) - 1).cast("bigint").alias("row_id"), vals.alias("values")
     )
     s = shape_of(m)
     if s["rows"] != declared["rows"] or (s["rows"] and (s["min_cols"] != declared["cols"] or s["max_cols"] != declared["cols"])):
         raise ValueError(f"matrix at {path} does not match its declared shape {json.dumps(declared)}: {s}")
     return m
-
-
-def to_vector_rows(m: DataFrame, label: Column | None = None) -> DataFrame:
-    """Matrix rows as MLlib vectors (``features``), optionally with a label."""
-    from pyspark.ml.functions import array_to_vector
-
-    cols = ["row_id", array_to_vector("values").alias("features")]
-    if label is not None:
-        cols.append(label.alias("label"))
-    return m.select(*cols)
-
-
-MATRIX_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("values", T.ArrayType(T.DoubleType()))])

@@ -14,9 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.stats import _bucket_of
-
-BUCKET_LEVELS = 10
+from tessera.session import work_path
 
 
 def positions(
@@ -41,13 +39,21 @@ def positions(
     ).drop("_pb", "_off")
 
 
-def quantile_bucket(df: DataFrame, col: str, levels: int = BUCKET_LEVELS) -> Column:
-    """An ordered bucket of ``col`` from approximate quantile cut points
-    (2^levels buckets). The cut points are a small, fixed-size array."""
-    nb = 2 ** levels
-    probs = [i / nb for i in range(1, nb)]
-    row = df.agg(F.percentile_approx(col, probs, 10 * nb).alias("b")).collect()[0]
-    cuts = [float(v) for v in (row.b or [])]
-    if len(cuts) != nb - 1:
-        return F.lit(0)
-    return _bucket_of(F.col(col).cast("double"), F.array(*[F.lit(c) for c in cuts]), levels)
+def key_positions(df: DataFrame, key: str, name: str = "position") -> DataFrame:
+    """``(key, name)``: the 0-based place of each row's key in ascending order.
+
+    Only the keys are sorted, over as many ranges as Spark gives the shuffle.
+    Each is written with its place in its range, and the sizes of the ranges
+    before it, one row per range, complete the number."""
+    spark = df.sparkSession
+    path = work_path(spark, "key-order")
+    ordered = df.select(key).repartitionByRange(key).sortWithinPartitions(key)
+    # The upper bits of this id are the range, the lower 33 count its rows.
+    ordered.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    placed = spark.read.parquet(path).select(
+        key, F.shiftright("_at", 33).alias("_range"), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)).alias("_at")
+    )
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return placed.join(before, "_range").select(key, (F.col("_before") + F.col("_at")).alias(name))

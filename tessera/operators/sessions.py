@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,6 +14,7 @@ def sessionize(
     ts: str,
     gap_seconds: int,
     distinct_col: str | None = None,
+    extremes: Mapping[str, tuple[Callable, Column]] | None = None,
 ) -> DataFrame:
     """Group each key's events into sessions: a new session starts at the key's
     first event and at every event more than ``gap_seconds`` after the
@@ -19,7 +22,8 @@ def sessionize(
 
     Returns one row per session: ``key``, ``session_start``, ``session_end``,
     ``events`` and, when ``distinct_col`` is given, ``pages`` = distinct
-    non-NULL values of that column in the session.
+    non-NULL values of that column in the session. ``extremes`` adds columns:
+    by name, ``F.min`` or ``F.max`` and the expression it applies to.
 
     Events are first reduced to slots of ``gap_seconds``: two events in one
     slot are less than a gap apart, so a session can only break between
@@ -27,12 +31,14 @@ def sessionize(
     sees at most (time span / gap) rows per key, however many events a hot
     key has, and the heavy counting is a partial (map-side) aggregation.
     """
+    extremes = extremes or {}
     gap_us = gap_seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
     slot = F.floor(micros / F.lit(gap_us)).alias("_slot")
     detail_keys = [key, slot] + ([F.col(distinct_col).alias("_value")] if distinct_col else [])
     detail = events.where(F.col(ts).isNotNull()).groupBy(*detail_keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last")
+        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+        *(pick(value).alias(name) for name, (pick, value) in extremes.items()),
     )
     slots = detail.groupBy(key, "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     w = Window.partitionBy(key).orderBy("_slot")
@@ -46,6 +52,7 @@ def sessionize(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
         F.sum("_n").alias("events"),
+        *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
     ]
     if distinct_col:
         aggs.append(F.count_distinct("_value").alias("pages"))

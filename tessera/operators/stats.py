@@ -12,37 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_path
+
 SCALE_STATISTICS = [
     "min", "max", "range", "mean", "variance", "std_dev", "std_error", "coeff_variation",
     "skewness", "kurtosis", "se_skewness", "se_kurtosis", "median", "iqm",
 ]
 
-# Buckets used to cut the sorted values of one column into ranges whose
-# running counts can be computed in parallel.
-ORDER_BUCKETS = 1024
-
-
 def to_long(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """``(column_name, x)`` rows, one per input row and column."""
     cast = df.select(*[F.col(c).cast(value_type).alias(c) for c in columns])
     return cast.unpivot([], list(columns), "column_name", "x")
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    """Moments per column. Spark's central-moment aggregates merge partial
-    results stably; its population skewness and kurtosis are rescaled to
-    the sample-deviation forms m3/s^3 and m4/s^4 - 3."""
-    n = F.count("x")
-    return long.groupBy("column_name").agg(
-        n.alias("n"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-        F.avg("x").alias("mean"),
-        F.var_samp("x").alias("variance"),
-        F.stddev_samp("x").alias("std_dev"),
-        F.skewness("x").alias("skew_pop"),
-        F.kurtosis("x").alias("kurt_pop"),
-    )
+def counted_values(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
+    """``(column_name, x, cnt)``: each distinct non-NULL value of each column
+    with its number of rows. It is written once, so that the statistics read
+    this table and not the input again."""
+    spark = df.sparkSession
+    path = work_path(spark, "value-counts")
+    long = to_long(df, columns, value_type).where(F.col("x").isNotNull())
+    long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("cnt")).write.parquet(path)
+    return spark.read.schema(f"column_name string, x {value_type}, cnt bigint").parquet(path)
 
 
 def _bucket_of(x: Column, bounds: Column, levels: int) -> Column:
@@ -63,24 +54,22 @@ def _bucket_of(x: Column, bounds: Column, levels: int) -> Column:
     return F.aggregate(steps, start, step, lambda acc: acc["i"])
 
 
-def value_ranks(long: DataFrame) -> DataFrame:
-    """Each distinct non-NULL value per column with ``cnt`` and ``before``,
-    the number of values below it, so its copies occupy ranks
+def value_ranks(counts: DataFrame) -> DataFrame:
+    """The rows of :func:`counted_values` with ``before``, the number of rows
+    with a smaller value, so its copies occupy ranks
     ``[before, before + cnt)`` of the sorted column.
 
-    Values are counted first (a hot value becomes one row). Approximate
-    quantiles then cut each column into ordered buckets; bucket totals give
+    A hot value is one row here. Approximate quantiles cut each column into ordered buckets; bucket totals give
     each bucket's offset and a window inside each bucket gives the running
     count, so no task ever sorts a whole column.
     """
     levels = 10
     nb = 2 ** levels
-    vc = long.where(F.col("x").isNotNull()).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / nb for i in range(1, nb)]
-    bounds = vc.groupBy("column_name").agg(
+    bounds = counts.groupBy("column_name").agg(
         F.percentile_approx("x", probs, 10 * nb).alias("_bounds")
     )
-    b = vc.join(F.broadcast(bounds), "column_name").withColumn(
+    b = counts.join(F.broadcast(bounds), "column_name").withColumn(
         "_bucket", _bucket_of(F.col("x"), F.col("_bounds"), levels)
     ).drop("_bounds")
     totals = b.groupBy("column_name", "_bucket").agg(F.sum("cnt").alias("_t"))
@@ -93,52 +82,53 @@ def value_ranks(long: DataFrame) -> DataFrame:
     )
 
 
-def _order_stats(long: DataFrame, counts: DataFrame) -> DataFrame:
-    """Median (mean of the middle pair for even n) and interquartile mean."""
-    r = value_ranks(long).join(counts, "column_name")
+def _summary(values: DataFrame) -> DataFrame:
+    """Per column: count, extremes, mean, sums of the central powers, median
+    (mean of the middle pair for even n) and interquartile mean."""
+    x, cnt = F.col("x"), F.col("cnt")
+    lo, hi = F.min("x"), F.max("x")
+    # The mean of equal values is that value, free of rounding.
+    mean = F.when(lo == hi, lo).otherwise(F.sum(x * cnt) / F.sum("cnt"))
+    basic = values.groupBy("column_name").agg(F.sum("cnt").alias("n"), lo.alias("min"), hi.alias("max"), mean.alias("mean"))
     n = F.col("n").cast("double")
-    lo_rank = F.floor((n - 1) / 2)
-    hi_rank = F.ceil((n - 1) / 2)
-    start, end = F.col("before").cast("double"), (F.col("before") + F.col("cnt")).cast("double")
-
-    def covers(rank: Column) -> Column:
-        return (start <= rank) & (rank < end)
-
-    q1, q3 = n / 4, 3 * n / 4
-    overlap = F.greatest(F.least(end, q3) - F.greatest(start, q1), F.lit(0.0))
-    return r.groupBy("column_name").agg(
-        ((F.max(F.when(covers(lo_rank), F.col("x"))) + F.max(F.when(covers(hi_rank), F.col("x")))) / 2).alias("median"),
-        (F.sum(F.col("x") * overlap) / (F.first("n") / 2.0)).alias("iqm"),
+    start, end = F.col("before").cast("double"), (F.col("before") + cnt).cast("double")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((start <= rank) & (rank < end), x))
+
+    overlap = F.greatest(F.least(end, 3 * n / 4) - F.greatest(start, n / 4), F.lit(0.0))
+    powers = [F.sum(cnt * F.pow(x - F.col("mean"), F.lit(k))).alias(f"m{k}") for k in (2, 3, 4)]
+    return value_ranks(values).join(basic, "column_name").groupBy("column_name", "n", "min", "max", "mean").agg(
+        *powers,
+        ((at(F.floor((n - 1) / 2)) + at(F.ceil((n - 1) / 2))) / 2).alias("median"),
+        F.sum(x * overlap).alias("middle"),
     )
 
 
 def scale_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, statistic, value)`` for every scale column; NULLs are
     ignored and undefined results are NULL."""
-    long = to_long(df, columns, "double")
-    m = _moments(long)
-    o = _order_stats(long, m.select("column_name", "n"))
     names = F.array(*[F.lit(c) for c in columns])
     every = df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
-    j = every.join(m, "column_name", "left").join(o, "column_name", "left")
+    j = every.join(_summary(counted_values(df, columns, "double")), "column_name", "left")
     n = F.col("n").cast("double")
-    s = F.col("std_dev")
-    ratio = (n - 1) / n
+    variance = F.when(n > 1, F.col("m2") / (n - 1))
+    s = F.sqrt(variance)
     stats = {
         "min": F.col("min"),
         "max": F.col("max"),
         "range": F.col("max") - F.col("min"),
         "mean": F.col("mean"),
-        "variance": F.col("variance"),
+        "variance": variance,
         "std_dev": s,
         "std_error": s / F.sqrt(n),
         "coeff_variation": F.when(F.col("mean") != 0, s / F.col("mean")),
-        "skewness": F.when(s > 0, F.col("skew_pop") * F.pow(ratio, 1.5)),
-        "kurtosis": F.when(s > 0, (F.col("kurt_pop") + 3) * F.pow(ratio, 2) - 3),
+        "skewness": F.when(s > 0, F.col("m3") / n / F.pow(s, F.lit(3))),
+        "kurtosis": F.when(s > 0, F.col("m4") / n / F.pow(s, F.lit(4)) - 3),
         "se_skewness": F.when(n > 2, F.sqrt(6 * n * (n - 1) / ((n - 2) * (n + 1) * (n + 3)))),
         "se_kurtosis": F.when(n > 3, F.sqrt(24 * n * F.pow(n - 1, 2) / ((n - 3) * (n - 2) * (n + 3) * (n + 5)))),
         "median": F.col("median"),
-        "iqm": F.when(n > 0, F.col("iqm")),
+        "iqm": F.col("middle") / (n / 2),
     }
     arr = F.array(*[F.struct(F.lit(k).alias("statistic"), v.cast("double").alias("value")) for k, v in stats.items()])
     return j.select("column_name", F.inline(arr))
@@ -148,8 +138,7 @@ def categorical_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: number of distinct non-NULL values, the most frequent
     value (smallest in binary order among ties) and how many values share
     the top frequency. A column without values gives 0, NULL, 0."""
-    long = to_long(df, columns, "string").where(F.col("x").isNotNull())
-    vc = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("cnt"))
+    vc = counted_values(df, columns, "string")
     per = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("num_categories"), F.max("cnt").alias("top"))
     modes = vc.join(per, "column_name").where(F.col("cnt") == F.col("top")).groupBy("column_name").agg(
         F.min("x").alias("mode"), F.count(F.lit(1)).alias("num_modes")

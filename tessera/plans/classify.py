@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.images.pixels import binarize, scaled_pixels
+from tessera.images.pixels import scaled_pixels
 from tessera.ml import classify as C
 from tessera.plans.digits import BINARY_THRESHOLD, digits, usable
 from tessera.session import input_state, work_path
@@ -37,9 +37,11 @@ def learning_rows(spark: SparkSession, root: str) -> DataFrame:
 def tuned_forest(spark: SparkSession, root: str) -> dict:
     key = input_state(spark, root, "digit_images")
     if key not in _TUNED:
-        rows = learning_rows(spark, root).cache()
+        rows = learning_rows(spark, root)
+        train = rows.where(F.col("split") == "train").cache()
         tuner = C.forest_tuner(NUM_TREES, DEPTHS, FOLDS, SEED, BINARY_THRESHOLD)
-        out = C.tune_and_persist(rows.where(F.col("split") == "train"), tuner, work_path(spark, "digit-forest"))
+        out = C.tune_and_persist(train, tuner, work_path(spark, "digit-forest"))
+        train.unpersist()
         out["test"] = rows.where(F.col("split") == "test")
         _TUNED[key] = out
     return _TUNED[key]
@@ -129,9 +131,3 @@ def digit_fm_binary(spark: SparkSession, root: str) -> DataFrame:
         "image_id", "target", C.prob_one().alias("probability"),
         F.when(C.prob_one() > 0.5, 1.0).otherwise(0.0).alias("prediction"),
     )
-
-
-def binary_features(spark: SparkSession, root: str) -> DataFrame:
-    """Binarised pixel arrays of the usable rows (array form)."""
-    d = usable(digits(spark, root, ["image_id", "label", "split", "pixels"]))
-    return d.select("image_id", binarize(scaled_pixels("pixels"), BINARY_THRESHOLD).alias("features"))

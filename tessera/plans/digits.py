@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.images.pixels import binarize, one_hot, scaled_pixels, to_images, well_formed
 from tessera.operators import matrix as mx
-from tessera.operators.joins import spread
-from tessera.operators.positions import positions, quantile_bucket
+from tessera.operators.positions import key_positions
 from tessera.session import work_path
 from tessera.sources.files import read_libsvm, read_table, write_libsvm
 
@@ -77,11 +76,12 @@ def digit_libsvm_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def pixel_matrix(spark: SparkSession, root: str) -> DataFrame:
     """``(row_id, image_id, values)``: images with exactly 784 bytes in
-    ``image_id`` order; ``row_id`` is the 0-based place in that order,
-    numbered in parallel over ordered buckets of ``image_id``."""
-    df = spread(digits(spark, root, ["image_id", "pixels"]).where(F.length("pixels") == PIXELS))
-    numbered = positions(df, ["image_id"], quantile_bucket(df, "image_id"), name="row_id")
-    return numbered.select("row_id", "image_id", scaled_pixels("pixels").alias("values"))
+    ``image_id`` order; ``row_id`` is the 0-based place in that order. Only
+    ids are sorted and numbered; the pixels join them afterwards."""
+    images = digits(spark, root, ["image_id", "pixels"]).where(F.length("pixels") == PIXELS)
+    return images.join(key_positions(images, "image_id", "row_id"), "image_id").select(
+        "row_id", "image_id", scaled_pixels("pixels").alias("values")
+    )
 
 
 def pixel_matrix_read(spark: SparkSession, root: str) -> DataFrame:
@@ -122,18 +122,15 @@ def matrix_relu(spark: SparkSession, root: str) -> DataFrame:
 def matrix_count_equal(spark: SparkSession, root: str) -> DataFrame:
     """Cells where the rectifier output equals max(X - 0.5, 0) computed
     directly; every cell should agree."""
-    x = pixel_matrix(spark, root)
-    direct = x.select("row_id", F.transform("values", lambda v: F.greatest(v - RELU_SHIFT, F.lit(0.0))).alias("values"))
-    return mx.count_equal_cells(mx.relu(x, RELU_SHIFT), direct)
+    direct = F.transform("values", lambda v: F.greatest(v - RELU_SHIFT, F.lit(0.0)))
+    rows = pixel_matrix(spark, root).select(mx.relu_cells("values", RELU_SHIFT).alias("a"), direct.alias("b"))
+    return mx.count_equal_cells(rows, "a", "b")
 
 
 def matrix_axpy(spark: SparkSession, root: str) -> DataFrame:
     """0.5 * X + Y with Y the binary features of the same image."""
-    x = pixel_matrix(spark, root)
-    y = digit_binarize(spark, root).join(x.select("row_id", "image_id"), "image_id").select(
-        "row_id", F.col("features").alias("values")
-    )
-    return mx.axpy(AXPY_A, x.select("row_id", "values"), y)
+    rows = pixel_matrix(spark, root).withColumn("binary", binarize("values", BINARY_THRESHOLD))
+    return mx.axpy(rows, AXPY_A, "values", "binary")
 
 
 def matrix_shape(spark: SparkSession, root: str) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import keyed_uniform
-from tessera.ml.regression import fit_ols, hyperband
+from tessera.ml.regression import fit_ols, grouped_gram_sums, hyperband
 from tessera.operators import matrix as mx
-from tessera.plans.digits import random_matrix
+from tessera.plans.digits import RANDOM_COLS, random_matrix
 
 PLANTED = [(j + 1) / 10 for j in range(10)]
 NOISE_SEED = 11
 SPLIT_SEED = 13
 VALIDATION_SHARE = 0.2
+TRAIN_PARTS = 9
 REG_RANGE = (0.0, 20.0)
 
 
@@ -28,8 +29,7 @@ def least_squares(m: DataFrame, y: str = "y", intercept: bool = False):
 
 def least_squares_planted(spark: SparkSession, root: str) -> DataFrame:
     """Recover w[j] = (j + 1) / 10 from y = X w exactly."""
-    x = random_matrix(spark, root)
-    m = x.join(mx.matmul_vector(x, PLANTED), "row_id")
+    m = random_matrix(spark, root).withColumn("y", mx.dot("values", PLANTED))
     model = least_squares(m)
     return spark.createDataFrame(
         [(j, float(v)) for j, v in enumerate(model.coefficients.toArray())], "j int, weight double"
@@ -40,20 +40,19 @@ def hyperband_ridge_search(spark: SparkSession, root: str) -> DataFrame:
     """Search the ridge penalty in [0, 20] on y = rowSums(X) + noise against
     a held-out validation set; one row with the best penalty, its
     validation error, budget and weights."""
-    x = random_matrix(spark, root)
     noise = (keyed_uniform(NOISE_SEED, F.col("row_id")) - 0.5) * 0.1
-    data = mx.row_sums(x).join(x, "row_id").select(
-        "row_id", array_to_vector("values").alias("features"), (F.col("total") + noise).alias("label"),
-        F.when(keyed_uniform(SPLIT_SEED, F.col("row_id")) < VALIDATION_SHARE, "val").otherwise("train").alias("side"),
-    )
-    train = data.where(F.col("side") == "train").cache()
-    val = data.where(F.col("side") == "val").cache()
-    try:
-        best = hyperband(train, val, "features", "label", *REG_RANGE)
-    finally:
-        train.unpersist()
-        val.unpersist()
+    draw = keyed_uniform(SPLIT_SEED, F.col("row_id"))
+    # Part -1 validates; the others share the training rows evenly.
+    part = F.floor((draw - VALIDATION_SHARE) / (1 - VALIDATION_SHARE) * TRAIN_PARTS)
+    part = F.when(draw < VALIDATION_SHARE, -1).otherwise(part).cast("int")
+    columns = [F.get("values", F.lit(i)) for i in range(RANDOM_COLS)]
+    sums = grouped_gram_sums(random_matrix(spark, root), part, columns, mx.row_total() + noise)
+    val = sums.pop(-1, None)
+    best = hyperband([sums[i] for i in sorted(sums)], val, *REG_RANGE) if val and sums else None
+    schema = "best_reg double, val_rmse double, budget int, candidates_fitted int, intercept double, weights array<double>"
+    if best is None:
+        return spark.createDataFrame([], schema)
     return spark.createDataFrame(
         [(best["reg"], best["val_rmse"], best["budget"], best["tried"], best["intercept"], best["weights"])],
-        "best_reg double, val_rmse double, budget int, candidates_fitted int, intercept double, weights array<double>",
+        schema,
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,6 +241,35 @@ def table_detail(spark: SparkSession, root: str) -> DataFrame:
     return _loan_table(spark, root).detail()
 
 
+def change_log(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row for each loan that a correction batch really changed, with its
+    corrected columns before and after.
+
+    A loan's states are its row in ``base`` and its latest correction in each
+    batch, so a loan has at most one row more than there are batches, and loans
+    without a correction take no part."""
+    state = F.struct(*CORRECTED_COLUMNS)
+    latest = updates.groupBy("loan_id", F.col("batch_no").alias("version")).agg(
+        F.max_by(F.struct("op", state.alias("state")), F.struct("changed_at", "update_id")).alias("u")
+    )
+    after = latest.select("loan_id", "version", F.when(F.col("u.op") != "delete", F.col("u.state")).alias("new"))
+    before = base.join(updates.select("loan_id").distinct(), "loan_id", "left_semi").select("loan_id", F.lit(0).alias("version"), state.alias("new"))
+    old = F.lag("new").over(Window.partitionBy("loan_id").orderBy("version"))
+    change = (
+        F.when(F.col("old").isNull() & F.col("new").isNotNull(), "insert")
+        .when(F.col("old").isNotNull() & F.col("new").isNull(), "delete")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "update")
+    )
+    return before.unionByName(after).withColumn("old", old).where("version > 0").withColumn("change", change).where("change IS NOT NULL").select(
+        "version", "loan_id", "change", *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in CORRECTED_COLUMNS for side in ("old", "new"))
+    )
+
+
+def loan_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each version of the loan table changed, loan by loan."""
+    return change_log(base_loans(spark, root), read_table(spark, root, "loan_updates"))
+
+
 def loans_delete_where(spark: SparkSession, root: str) -> DataFrame:
     """Delete charged-off loans as a new version of the loan table."""
     t = VersionedTable(spark, work_path(spark, "loans"))

@@ -8,10 +8,12 @@ visits keyed by a hashed visitor id -> reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import classify_text, ip_to_long, visitor_id
+from tessera.functions.columns import classify_text, ip_to_long, map_distinct, null_to_empty, visitor_id
 from tessera.operators.joins import broadcast_small, range_lookup
 from tessera.operators.ranking import top_k
 from tessera.operators.sessions import sessionize
@@ -286,3 +288,46 @@ def endpoint_report(visits: DataFrame, k: int = 10) -> DataFrame:
 def top_endpoints(spark: SparkSession, root: str) -> DataFrame:
     """Top ten endpoints by visits, with distinct visitors."""
     return endpoint_report(_visits(spark, root), 10)
+
+
+RETURN_DAYS = 7
+
+
+def retention_report(visits: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
+    """Per UTC day: distinct visitors, and how many of them come back within the
+    next ``days`` days. A visitor has one row per day here, however many visits."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    seen = visits.select("visitor_id", day.alias("day")).where("day IS NOT NULL").distinct()
+    following = F.lead("day").over(Window.partitionBy("visitor_id").orderBy("day"))
+    back = seen.select("day", F.coalesce(F.datediff(following, "day") <= days, F.lit(False)).alias("back"))
+    return back.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count_if("back").alias("returned"), F.avg(F.col("back").cast("double")).alias("share")
+    )
+
+
+def weblog_visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's visitors seen again within seven days."""
+    return retention_report(_visits(spark, root))
+
+
+def referring_site(referrer: str) -> str:
+    """Host of a referrer in lower case, ``direct`` where it names none."""
+    host = re.split("[/?#]", referrer.partition("://")[2], maxsplit=1)[0]
+    return host.encode().lower().decode() or "direct"
+
+
+def weblog_conversion_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per referring site, and the share that ends in a checkout.
+
+    Leaves the view ``visits`` and the function ``referring_site`` in the
+    session, for further SQL on the same visits."""
+    _visits(spark, root).createOrReplaceTempView("visits")
+    checkout = "method = 'POST' AND response_code < 400 AND substring_index(endpoint, '?', 1) = '/checkout'"
+    sessions = sessionize(spark.table("visits"), "visitor_id", "event_time", SESSION_GAP_SECONDS, extremes={
+        "first_event": (F.min, F.struct("event_time", null_to_empty("referrer").alias("referrer"))),
+        "converted": (F.max, F.coalesce(F.expr(checkout), F.lit(False))),
+    })
+    sourced = map_distinct(sessions.select("first_event.referrer", "converted"), "referrer", referring_site, "referring_site")
+    return sourced.groupBy(F.col("referring_site").alias("source")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("converted").alias("converted"), F.avg(F.col("converted").cast("double")).alias("rate")
+    )

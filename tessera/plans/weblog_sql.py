@@ -160,3 +160,28 @@ TOP_ENDPOINTS_SQL = "WITH " + VISITS_CTE + """
 SELECT endpoint, COUNT(*) AS visits, COUNT(DISTINCT visitor_id) AS users
 FROM visits WHERE endpoint IS NOT NULL GROUP BY endpoint
 ORDER BY visits DESC, endpoint COLLATE "binary" LIMIT 10"""
+
+WEBLOG_VISITOR_RETENTION_SQL = "WITH " + VISITS_CTE + """,
+days AS (SELECT DISTINCT visitor_id, CAST(event_time AS DATE) AS day FROM visits)
+SELECT d.day, COUNT(DISTINCT d.visitor_id) AS visitors, COUNT(DISTINCT n.visitor_id) AS returned,
+       COUNT(DISTINCT n.visitor_id) / COUNT(DISTINCT d.visitor_id) AS share
+FROM days d LEFT JOIN days n ON n.visitor_id = d.visitor_id AND n.day BETWEEN d.day + 1 AND d.day + 7
+GROUP BY d.day"""
+
+WEBLOG_CONVERSION_BY_SOURCE_SQL = "WITH " + VISITS_CTE + """,
+marked AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS brk
+  FROM visits WINDOW w AS (PARTITION BY visitor_id ORDER BY event_time)
+),
+numbered AS (
+  SELECT *, SUM(brk) OVER (PARTITION BY visitor_id ORDER BY event_time, brk DESC ROWS UNBOUNDED PRECEDING) AS sid FROM marked
+),
+sessions AS (
+  SELECT min({'t': event_time, 'r': coalesce(referrer, '')}).r AS referrer,
+         bool_or(coalesce(method = 'POST' AND response_code < 400 AND split_part(endpoint, '?', 1) = '/checkout', false)) AS converted
+  FROM numbered GROUP BY visitor_id, sid
+)
+SELECT coalesce(nullif(lower(regexp_extract(referrer, '://([^/?#]*)', 1)), ''), 'direct') AS source,
+       COUNT(*) AS sessions, COUNT(*) FILTER (WHERE converted) AS converted, COUNT(*) FILTER (WHERE converted) / COUNT(*) AS rate
+FROM sessions GROUP BY 1"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,27 +27,32 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return path
 
 
+# Comma-separated text that keeps every value: NULL is \\N and empty text is "",
+# quotes are doubled, and quoted fields may hold separators and line breaks.
+CSV_OPTIONS = {
+    "nullValue": "\\N", "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line of the files under ``path``, with the file each
-    line came from (``log_file``) and the line text (``line``)."""
-    return spark.read.text(path).select(
+    line came from (``log_file``) and the line text (``line``). Only a line
+    feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("log_file"), F.col("value").alias("line")
     )
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | str | None = None) -> DataFrame:
-    """CSV with a header row. Types come from ``schema`` when given; inference
-    costs an extra pass over the data, so it is only used without one."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
+    """CSV with a header row and declared column names and types."""
+    return spark.read.options(header=True, sep=sep, **CSV_OPTIONS).schema(schema).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
-    """Headerless lookup file; every column is text, named by position.
-    Quoted fields may hold the separator."""
+    """Headerless lookup file; every column is text, named by position."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.schema(schema).option("sep", sep).option("quote", '"').csv(path)
+    return spark.read.options(sep=sep, **CSV_OPTIONS).schema(schema).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -77,11 +82,12 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
 EDGE_PATTERN = r"^([0-9]+)\t([0-9]+)\r?\z"
 
 
-def read_edges(lines: DataFrame, column: str = "line", max_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+def read_edges(lines: DataFrame, column: str = "line", max_id: int | None = None) -> tuple[DataFrame, Observation]:
     """Parse a tab-separated edge list into ``(prod_i, prod_j, x_ij = 1.0)``.
 
     Lines starting with ``#`` are comments. Other lines that do not fit the
-    layout are skipped; the second frame counts them (``skipped``). With
+    layout are skipped and counted: ``observation.get["skipped"]`` has their
+    number once the edges have been read, without a pass of its own. With
     ``max_id`` only edges whose two ids are below it are kept.
     """
     line = F.col(column)
@@ -93,12 +99,10 @@ def read_edges(lines: DataFrame, column: str = "line", max_id: int | None = None
         fits.alias("_fits"),
         is_comment.alias("_comment"),
     )
-    edges = parsed.where(
-        F.col("_fits") & ~F.col("_comment") & F.col("prod_i").isNotNull() & F.col("prod_j").isNotNull()
-    ).select("prod_i", "prod_j", F.lit(1.0).alias("x_ij"))
+    good = F.col("_fits") & F.col("prod_i").isNotNull() & F.col("prod_j").isNotNull()
+    skipped = Observation()
+    counted = parsed.observe(skipped, F.count_if(~F.col("_comment") & ~good).alias("skipped"))
+    edges = counted.where(good & ~F.col("_comment")).select("prod_i", "prod_j", F.lit(1.0).alias("x_ij"))
     if max_id is not None:
         edges = edges.where((F.col("prod_i") < max_id) & (F.col("prod_j") < max_id))
-    skipped = parsed.agg(
-        F.count_if(~F.col("_comment") & ~(F.col("_fits") & F.col("prod_i").isNotNull() & F.col("prod_j").isNotNull())).alias("skipped")
-    )
     return edges, skipped

@@ -166,7 +166,7 @@ def test_edges_odd_lines(spark):
     lines = ["# comment", "1\t2", "3\t4\r", "5 6", "7\t", "x8\t9", "1\t2\t3", "10\t10", "1\t2"]
     edges, skipped = read_edges(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert sorted(tuple(r) for r in edges.collect()) == [(1, 2, 1.0), (1, 2, 1.0), (3, 4, 1.0), (10, 10, 1.0)]
-    assert skipped.collect()[0].skipped == 4
+    assert skipped.get["skipped"] == 4
 
 
 def test_rotation_zero_is_identity():
