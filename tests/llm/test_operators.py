@@ -200,3 +200,10 @@ def test_web_archives(spark, tmp_path):
     chunks = warc.read_archives(spark, warc.write_archives(df, path), path, chunk_bytes=4096).where("page_id = 7").collect()
     assert b"".join(bytes(r.data) for r in sorted(chunks, key=lambda r: r.chunk)) == pages[-1][2].encode()
     assert warc.archived_pages(spark, df.limit(0), str(tmp_path / "e")).count() == 0
+
+
+def test_repeated_phrase_does_not_decide_a_line_hash(spark):
+    # Filler text made up for the test: unlike lines that share one phrase many times.
+    lines = [" ".join(f"{name}{i}" for i in range(40)) + " again" * 300 for name in ("apple", "stone")]
+    rows = line_dedup.hashed_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")).collect()
+    assert bin((rows[0].sim ^ rows[1].sim) & (2**64 - 1)).count("1") > line_dedup.BITS_APART
