@@ -16,30 +16,28 @@ def rotate_batch(images: np.ndarray, angles_deg: np.ndarray) -> np.ndarray:
     """Rotate a stack of square images (B x H x W, uint8) about their centres
     by whole-degree angles with bilinear sampling and zero fill. Angle 0
     returns the input unchanged."""
-    b, h, w = images.shape
+    _, h, w = images.shape
     out = np.zeros_like(images)
     cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
     yy, xx = np.meshgrid(np.arange(h, dtype=np.float64), np.arange(w, dtype=np.float64), indexing="ij")
-    for k in range(b):
-        a = np.deg2rad(angles_deg[k])
-        if angles_deg[k] == 0:
-            out[k] = images[k]
+    for angle in np.unique(angles_deg):
+        same = angles_deg == angle
+        if angle == 0:
+            out[same] = images[same]
             continue
-        c, s = np.cos(a), np.sin(a)
+        c, s = np.cos(np.deg2rad(angle)), np.sin(np.deg2rad(angle))
         # Inverse mapping: where each output pixel comes from.
         sy = c * (yy - cy) - s * (xx - cx) + cy
         sx = s * (yy - cy) + c * (xx - cx) + cx
         y0, x0 = np.floor(sy).astype(int), np.floor(sx).astype(int)
         fy, fx = sy - y0, sx - x0
-        img = images[k].astype(np.float64)
-        acc = np.zeros((h, w))
-        for dy, dx, wt in ((0, 0, (1 - fy) * (1 - fx)), (0, 1, (1 - fy) * fx), (1, 0, fy * (1 - fx)), (1, 1, fy * fx)):
+        stack = images[same].astype(np.float64)
+        total = np.zeros_like(stack)
+        for dy, dx, weight in ((0, 0, (1 - fy) * (1 - fx)), (0, 1, (1 - fy) * fx), (1, 0, fy * (1 - fx)), (1, 1, fy * fx)):
             yi, xi = y0 + dy, x0 + dx
-            ok = (yi >= 0) & (yi < h) & (xi >= 0) & (xi < w)
-            vals = np.zeros((h, w))
-            vals[ok] = img[yi[ok], xi[ok]]
-            acc += wt * vals
-        out[k] = np.clip(np.rint(acc), 0, 255).astype(np.uint8)
+            inside = (yi >= 0) & (yi < h) & (xi >= 0) & (xi < w)
+            total[:, inside] += weight[inside] * stack[:, yi[inside], xi[inside]]
+        out[same] = np.clip(np.rint(total), 0, 255).astype(np.uint8)
     return out
 
 

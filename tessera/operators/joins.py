@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and a bucketed range lookup."""
+"""Join helpers: a bucketed range lookup, and more splits for heavy rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join helper will broadcast after counting.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most
-    ``max_rows`` rows; otherwise return it unchanged and let the planner
-    (and adaptive execution, from measured sizes) pick a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
-    small lookup tables it is meant for.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def range_lookup(
     points: DataFrame,
@@ -28,15 +13,14 @@ def range_lookup(
     lo: str,
     hi: str,
     bucket_bits: int = 16,
-    max_range_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left join each row of ``points`` to every range with ``lo <= point <= hi``.
 
     A bare range predicate makes Spark use a nested-loop join. Here each range
     is exploded into the fixed-width buckets ``value >> bucket_bits`` it
     covers, so the join becomes an equi-join on the bucket plus a residual
-    range filter. The exploded range side is broadcast when its row count is
-    proven small, else both sides shuffle on the bucket.
+    range filter. The planner broadcasts a small range side, from its measured
+    bytes, and shuffles both sides on the bucket otherwise.
     Returns ``points`` columns plus the range columns (NULL when none covers).
     """
     shift = bucket_bits
@@ -44,7 +28,6 @@ def range_lookup(
         "*",
         F.explode(F.sequence(F.shiftright(F.col(lo), shift), F.shiftright(F.col(hi), shift))).alias("_bucket"),
     )
-    exploded = broadcast_small(exploded, max_range_rows)
     p = points.withColumn("_bucket", F.shiftright(F.col(point), shift))
     cond: Column = (
         (p["_bucket"] == exploded["_bucket"])

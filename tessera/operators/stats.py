@@ -19,6 +19,7 @@ SCALE_STATISTICS = [
     "skewness", "kurtosis", "se_skewness", "se_kurtosis", "median", "iqm",
 ]
 
+
 def to_long(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """``(column_name, x)`` rows, one per input row and column."""
     cast = df.select(*[F.col(c).cast(value_type).alias(c) for c in columns])
@@ -26,32 +27,16 @@ def to_long(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame
 
 
 def counted_values(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
-    """``(column_name, x, cnt)``: each distinct non-NULL value of each column
-    with its number of rows. It is written once, so that the statistics read
-    this table and not the input again."""
+    """``(column_name, x, cnt, slice)``: each distinct non-NULL value of each
+    column with its number of rows. Slices are ranges of ascending values. The
+    table is written once, so that the statistics read it and not the input
+    again, and every step sees the same slices."""
     spark = df.sparkSession
     path = work_path(spark, "value-counts")
     long = to_long(df, columns, value_type).where(F.col("x").isNotNull())
-    long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("cnt")).write.parquet(path)
-    return spark.read.schema(f"column_name string, x {value_type}, cnt bigint").parquet(path)
-
-
-def _bucket_of(x: Column, bounds: Column, levels: int) -> Column:
-    """Index of the bucket holding ``x`` for ascending ``bounds`` of length
-    2^levels - 1: a binary search written as a fixed number of steps. The
-    value travels in the accumulator, so the step function refers to
-    nothing outside itself but the constant bounds."""
-    steps = F.array(*[F.lit(2 ** k) for k in reversed(range(levels))])
-    start = F.struct(x.alias("x"), F.lit(0).alias("i"))
-
-    def step(acc: Column, size: Column) -> Column:
-        nxt = acc["i"] + size
-        return F.struct(
-            acc["x"].alias("x"),
-            F.when(acc["x"] >= F.element_at(bounds, nxt), nxt).otherwise(acc["i"]).alias("i"),
-        )
-
-    return F.aggregate(steps, start, step, lambda acc: acc["i"])
+    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("cnt"))
+    counts.repartitionByRange("column_name", "x").withColumn("slice", F.spark_partition_id()).write.parquet(path)
+    return spark.read.schema(f"column_name string, x {value_type}, cnt bigint, slice int").parquet(path)
 
 
 def value_ranks(counts: DataFrame) -> DataFrame:
@@ -59,26 +44,17 @@ def value_ranks(counts: DataFrame) -> DataFrame:
     with a smaller value, so its copies occupy ranks
     ``[before, before + cnt)`` of the sorted column.
 
-    A hot value is one row here. Approximate quantiles cut each column into ordered buckets; bucket totals give
-    each bucket's offset and a window inside each bucket gives the running
-    count, so no task ever sorts a whole column.
+    A hot value is one row here. The totals of the slices give each slice's
+    offset and a window inside each slice gives the running count, so no task
+    ever sorts a whole column.
     """
-    levels = 10
-    nb = 2 ** levels
-    probs = [i / nb for i in range(1, nb)]
-    bounds = counts.groupBy("column_name").agg(
-        F.percentile_approx("x", probs, 10 * nb).alias("_bounds")
-    )
-    b = counts.join(F.broadcast(bounds), "column_name").withColumn(
-        "_bucket", _bucket_of(F.col("x"), F.col("_bounds"), levels)
-    ).drop("_bounds")
-    totals = b.groupBy("column_name", "_bucket").agg(F.sum("cnt").alias("_t"))
-    wt = Window.partitionBy("column_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(wt), F.lit(0))).drop("_t")
-    wv = Window.partitionBy("column_name", "_bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    return b.join(offsets, ["column_name", "_bucket"]).select(
-        "column_name", "x", "cnt",
-        (F.col("_off") + F.coalesce(F.sum("cnt").over(wv), F.lit(0))).alias("before"),
+    earlier = (Window.unboundedPreceding, -1)
+    slices = Window.partitionBy("column_name").orderBy("slice").rowsBetween(*earlier)
+    values = Window.partitionBy("column_name", "slice").orderBy("x").rowsBetween(*earlier)
+    totals = counts.groupBy("column_name", "slice").agg(F.sum("cnt").alias("total"))
+    offsets = totals.select("column_name", "slice", F.coalesce(F.sum("total").over(slices), F.lit(0)).alias("offset"))
+    return counts.join(offsets, ["column_name", "slice"]).select(
+        "column_name", "x", "cnt", (F.col("offset") + F.coalesce(F.sum("cnt").over(values), F.lit(0))).alias("before")
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import keyed_uniform
-from tessera.operators.joins import broadcast_small
 from tessera.operators.stats import approx_quantiles, categorical_stats, scale_stats, univariate_profile
 from tessera.session import input_state, work_path
 from tessera.sources.files import read_table
@@ -73,7 +72,7 @@ def census(spark: SparkSession, root: str) -> DataFrame:
 
 def loans_census_join(spark: SparkSession, root: str) -> DataFrame:
     """Loans per state beside population; states the census lacks keep NULL."""
-    c = broadcast_small(census(spark, root))
+    c = census(spark, root)
     s = loans_by_state(spark, root)
     return s.join(c, s["addr_state"] == c["state"], "left").select("addr_state", "loans", "population")
 
@@ -144,11 +143,9 @@ def latest_per_key(updates: DataFrame, key: str = "loan_id") -> DataFrame:
     return updates.groupBy(key).agg(best.alias("_u")).select(key, "_u.*")
 
 
-def apply_batch(table: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
-    """Apply one correction batch (upserts and deletes) to the loan table.
-    ``batch_rows`` (the batch's row count, when known) bounds the reduced
-    source, so it can be broadcast without another counting pass."""
-    return merge_upsert(table, latest_per_key(batch), "loan_id", CORRECTED_COLUMNS, op="op", source_rows=batch_rows)
+def apply_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """Apply one correction batch (upserts and deletes) to the loan table."""
+    return merge_upsert(table, latest_per_key(batch), "loan_id", CORRECTED_COLUMNS, op="op")
 
 
 def base_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +387,7 @@ RIDGE_ALPHA = 1.0
 def fit_rows(t: VersionedTable, version: int, census_df: DataFrame) -> DataFrame:
     """Rows of one version with a count, beside their state's population
     (rows without a population dropped)."""
-    c = broadcast_small(census_df.where(F.col("population").isNotNull()))
+    c = census_df.where(F.col("population").isNotNull())
     v = t.read(version).where(F.col("count").isNotNull())
     return v.join(c, v["addr_state"] == c["state"]).select(
         "addr_state", F.col("count").alias("label"), F.col("population").cast("double").alias("population")

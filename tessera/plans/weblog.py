@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import classify_text, ip_to_long, map_distinct, null_to_empty, visitor_id
-from tessera.operators.joins import broadcast_small, range_lookup
+from tessera.operators.joins import range_lookup
 from tessera.operators.ranking import top_k
 from tessera.operators.sessions import sessionize
 from tessera.session import input_state, work_path
@@ -70,8 +70,7 @@ def geolocate_ips(ips: DataFrame, ranges: DataFrame, countries: DataFrame, ip: s
     matched = range_lookup(points, "ip_num", ranges.select("ip_from", "ip_to", "cca2"), "ip_from", "ip_to")
     # One row per address: the covering range with the largest start.
     best = matched.groupBy("ip", "ip_num").agg(F.max_by(F.upper("cca2"), "ip_from").alias("cca2"))
-    lookup = broadcast_small(country_lookup(countries))
-    return best.join(lookup, "cca2", "left").select("ip", "ip_num", "cca2", "cca3", "country_name")
+    return best.join(country_lookup(countries), "cca2", "left").select("ip", "ip_num", "cca2", "cca3", "country_name")
 
 
 def classify_agents(agents: DataFrame, agent: str = "agent") -> DataFrame:

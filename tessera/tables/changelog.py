@@ -30,7 +30,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_small
 from tessera.tables.versioned import HISTORY_SCHEMA, later, read_if_exists
 
 ORDER = ["changed_at", "update_id"]
@@ -127,7 +126,6 @@ class ChangeLogTable:
 
     def _present(self, keys: DataFrame, upto: int) -> DataFrame:
         """Whether each of ``keys`` exists at version ``upto``."""
-        keys = broadcast_small(keys)
         start, base_path = self._base_for(upto)
         base_keys = self.spark.read.parquet(base_path).select(self.key).join(
             keys, self.key, "left_semi").select(self.key, F.lit(True).alias("_in_base"))
@@ -164,10 +162,7 @@ class ChangeLogTable:
             F.col(self.key).alias("_k"), F.col(self.op).alias("_op"), F.col("_fresh"),
             *[F.col(c).alias(f"_s_{c}") for c in self.set_columns],
         )
-        # The touched keys are few next to the copy: broadcast them (after a
-        # bounded count) so the copy is scanned, never shuffled.
-        small = broadcast_small(renamed)
-        j = base.join(small, base[self.key] == small["_k"], "left")
+        j = base.join(renamed, base[self.key] == renamed["_k"], "left")
         hit = F.col("_k").isNotNull()
         keep_others = ~F.coalesce(F.col("_fresh"), F.lit(False))
         cols = []
@@ -180,7 +175,7 @@ class ChangeLogTable:
                 c = F.when(keep_others, F.col(f.name))
             cols.append(c.cast(f.dataType).alias(f.name))
         kept = j.where(~hit | (F.col("_op") == "upsert")).select(*cols)
-        present = base.select(F.col(self.key).alias("_k")).join(small.select("_k"), "_k", "left_semi")
+        present = base.select(F.col(self.key).alias("_k")).join(renamed.select("_k"), "_k", "left_semi")
         inserts = renamed.where(F.col("_op") == "upsert").join(present.distinct(), "_k", "left_anti")
         inserted = inserts.select(*[
             (F.col("_k") if f.name == self.key else F.col(f"_s_{f.name}") if f.name in self.set_columns else F.lit(None))
@@ -200,13 +195,11 @@ class ChangeLogTable:
         row = [r for r in self._log() if r.version == v][0]
         start, base_path = self._base_for(v)
         paths = [base_path] + [f"{self.root}/changes/{self.batch}={r.version}" for r in self._log() if start < r.version <= v]
-        files = None
-        for p in paths:
-            part = self.spark.read.parquet(p).select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-            files = part if files is None else files.unionByName(part)
+        # Without the content column, this lists the files and reads none.
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths)
         n_cols = len(self.spark.read.parquet(f"{self.root}/base").columns)
-        return files.groupBy("f").agg(F.max("s").alias("s")).agg(
+        return files.agg(
             F.lit(v).cast("int").alias("version"), F.lit(n_cols).cast("int").alias("num_columns"),
             F.lit(row.rows_after).cast("bigint").alias("num_rows"),
-            F.count(F.lit(1)).cast("bigint").alias("num_files"), F.sum("s").cast("bigint").alias("size_bytes"),
+            F.count(F.lit(1)).cast("bigint").alias("num_files"), F.sum("length").cast("bigint").alias("size_bytes"),
         )

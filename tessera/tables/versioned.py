@@ -198,20 +198,17 @@ class VersionedTable:
 
     def detail(self, version: int | None = None) -> DataFrame:
         """One row: version, column count, rows, files and bytes of the
-        files holding that version (from the scan's file metadata)."""
+        files holding that version."""
         v = self.latest_version() if version is None else version
         n_cols = len(self.schema(v).fields)
-        files = None
-        for p in self._parts(v):
-            part = self.spark.read.parquet(self._data(p)).select(
-                F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")
-            )
-            files = part if files is None else files.unionByName(part)
-        per_file = files.groupBy("f").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s"))
-        return per_file.agg(
+        paths = [self._data(p) for p in self._parts(v)]
+        rows = self.spark.read.parquet(*paths).count()  # from the files' footers
+        # Without the content column, this lists the files and reads none.
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths)
+        return files.agg(
             F.lit(v).cast("int").alias("version"),
             F.lit(n_cols).cast("int").alias("num_columns"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("num_rows"),
-            F.count(F.lit(1)).cast("bigint").alias("num_files"),
-            F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("size_bytes"),
+            F.lit(rows).cast("bigint").alias("num_rows"),
+            F.count(F.lit(1)).alias("num_files"),
+            F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
         )

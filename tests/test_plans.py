@@ -61,8 +61,10 @@ def test_merge_does_not_shuffle_the_target(spark, tmp_path):
     big = spark.range(100000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     big.write.parquet(str(tmp_path / "t"))
     target = spark.read.parquet(str(tmp_path / "t"))
-    source = spark.createDataFrame([(1, 5, "upsert"), (200000, 7, "upsert")], "k long, v long, op string")
-    p = plan_of(merge_upsert(target, source, "k", ["v"], op="op", source_rows=2))
+    batch = spark.createDataFrame([(1, 5, "upsert"), (200000, 7, "upsert")], "k long, v long, op string")
+    batch.write.parquet(str(tmp_path / "s"))
+    source = spark.read.parquet(str(tmp_path / "s"))
+    p = plan_of(merge_upsert(target, source, "k", ["v"], op="op"))
     assert "BroadcastHashJoin" in p
     scans = p.split("Scan parquet")
     assert len(scans) >= 2
