@@ -1,18 +1,19 @@
 """Removal of lines that repeat across a corpus, exactly or with small edits.
 
 Lines are compared by their words in lower case, without ASCII punctuation.
-Each distinct line gets a 64-bit SimHash of its longer words, each counted once,
-so that a phrase repeated all over a line doesn't decide its hash. Hashes that
-differ in at most two bits agree on two of four blocks, so joining on pairs of blocks
-finds all of them; a pair has 32 bits, so few unlike lines meet. An edit
-similarity then confirms each candidate, and of every connected group of lines
-only the first occurrence stays.
+Each distinct line gets ``KEYS`` keys, each made of ``LEAST`` minimum hashes of
+its pairs of adjacent words. Lines with a few edits share most pairs, and so
+almost always a key; unlike lines rarely do. In a line of few words one edit
+changes most pairs, so runs of four bytes take their place. Lines that share a
+key are compared by a 64-bit SimHash of their longer words, each counted once, so
+that a phrase repeated all over a line doesn't decide it. An edit similarity then
+confirms each candidate, and of every connected group of lines only the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.edit_distance import edit_distance
 from tessera.llm.grouping import components, cross_pairs, star_pairs, with_group
-from tessera.llm.words import hash_words, mix, small_batches, stored
+from tessera.llm.words import GOLDEN, hash_words, mix, small_batches, stored
 
 PERCENT = 90
-BITS_APART = 2
-BLOCKS, BLOCK_BITS = 4, 16
+BITS_APART = 20
+KEYS, LEAST = 8, 3
+FEW_WORDS = 8
 SLICE = 100_000
 _KEEP = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
@@ -47,9 +49,53 @@ def simhashes(hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).reshape(-1)
 
 
+def _keys(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of ``KEYS`` 32-bit keys for each run of ``sizes`` features. Two
+    runs agree on a minimum with the probability that a feature of either is in both."""
+    starts = np.cumsum(sizes) - sizes
+    factors = mix(np.arange(1, KEYS * LEAST + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
+    out = np.zeros((len(sizes), KEYS), np.uint64)
+    for i, factor in enumerate(factors):
+        out[:, i % KEYS] = mix(out[:, i % KEYS] * GOLDEN + np.minimum.reduceat(features * factor, starts))
+    return out.astype(np.uint32).view(np.int32)
+
+
+def line_keys(lines: list[bytes], hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The keys of ``lines``, whose words have ``hashes``. Lines of about
+    ``FEW_WORDS`` words have keys of both kinds, to meet shorter and longer ones."""
+    ends = np.cumsum(sizes) - 1
+    pairs = mix(hashes * GOLDEN + np.roll(hashes, -1))
+    inside = np.ones(len(hashes), bool)
+    inside[ends[sizes > 1]] = False
+    keys = _keys(pairs[inside], np.maximum(sizes - 1, 1))
+    few = np.flatnonzero(sizes <= FEW_WORDS)
+    if len(few):
+        # Three zero bytes after each line keep its runs apart from the next line's.
+        text = np.frombuffer(b"".join(lines[i] + bytes(3) for i in few) + bytes(3), np.uint8).astype(np.uint64)
+        runs = text[:-3] | text[1:-2] << np.uint64(8) | text[2:-1] << np.uint64(16) | text[3:] << np.uint64(24)
+        short = _keys(mix(runs * GOLDEN), np.array([len(lines[i]) + 3 for i in few]))
+        both = sizes[few] >= FEW_WORDS - 1
+        short[both, KEYS // 2 :] = keys[few[both], KEYS // 2 :]
+        keys[few] = short
+    return keys
+
+
+def _hashed(lines: list[bytes], words: list[bytes], sizes: np.ndarray) -> dict:
+    items = np.empty(len(words), dtype=object)
+    items[:] = words
+    codes, known = pd.factorize(items)
+    hashes, lengths = mix(hash_words(list(known)))[codes], np.fromiter(map(len, known), np.int64, len(known))[codes]
+    once = ~pd.Series(np.repeat(np.arange(len(sizes)), sizes) * len(known) + codes).duplicated().to_numpy()
+    distinct = np.add.reduceat(once, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return {
+        "node": hash_words(lines).view(np.int64), "sim": simhashes(hashes[once], lengths[once], distinct),
+        "few": sizes <= FEW_WORDS, "keys": list(line_keys(lines, hashes, sizes)),
+    }
+
+
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, node, sim): each line with a word, its hash and SimHash.
-    ``line`` counts from 0."""
+    """(doc_id, line, node, sim, few, keys): each line with a word, its hash and
+    SimHash, whether it has few words, and its keys. ``line`` counts from 0."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -60,21 +106,14 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                         ids.append(doc_id)
                         numbers.append(number)
                         whole.append(b" ".join(found))
-                        found = set(found)
                         sizes.append(len(found))
                         words += found
                 if words and (len(words) > SLICE or i == len(pdf)):
-                    sim = simhashes(mix(hash_words(words)), np.fromiter(map(len, words), np.int64, len(words)), np.array(sizes))
-                    yield pd.DataFrame({"doc_id": ids, "line": numbers, "node": hash_words(whole).view(np.int64), "sim": sim})
+                    yield pd.DataFrame({"doc_id": ids, "line": numbers} | _hashed(whole, words, np.array(sizes)))
                     ids, numbers, sizes, words, whole = [], [], [], [], []
 
     small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, line int, node long, sim long")
-
-
-def _block_pairs() -> list:
-    part = [F.shiftrightunsigned("sim", BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for i in range(BLOCKS)]
-    return [F.xxhash64(F.lit(i), part[a], part[b]) for i, (a, b) in enumerate(combinations(range(len(part)), 2))]
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, line int, node long, sim long, few boolean, keys array<int>")
 
 
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -111,21 +150,23 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one, where earlier
     means a smaller id, or a smaller number in the same document."""
     lines = stored(hashed_lines(docs), "lines")
-    distinct = lines.groupBy("node").agg(F.first("sim").alias("sim"), F.min(F.struct("doc_id", "line")).alias("at"))
-    members = distinct.select("node", "sim", F.explode(F.array(*_block_pairs())).alias("bucket"))
+    distinct = lines.groupBy("node").agg(*(F.first(c).alias(c) for c in ("sim", "few", "keys")), F.min(F.struct("doc_id", "line")).alias("at"))
+    members = distinct.select("node", "sim", "few", F.posexplode("keys").alias("place", "key"))
+    members = members.select("node", "sim", "few", (F.col("key").cast("long") * KEYS + F.col("place")).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "blocks")
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("node", "at.doc_id", "at.line")
     texts = stored(line_texts(docs, wanted), "line-texts")
 
-    near = F.bit_count(F.col("l.sim").bitwiseXOR(F.col("r.sim"))) <= BITS_APART
+    # One edit changes much of the SimHash of a line of few words.
+    near = (F.bit_count(F.col("l.sim").bitwiseXOR(F.col("r.sim"))) <= BITS_APART) | (F.col("l.few") & F.col("r.few"))
     links = stored(confirmed(star_pairs(members, near), texts, percent), "links")
     groups = components(links)
     # One line of each SimHash and group joins most groups that the hubs left
     # apart; only what is still open then takes all lines.
-    for alike in (["bucket", "sim", "grp"], ["bucket", "sim", "grp", "node"]):
+    for alike in (["bucket", "sim", "few", "grp"], ["bucket", "sim", "few", "grp", "node"]):
         still_open = with_group(members, groups).groupBy(alike).agg(F.min("node").alias("first"))
-        more = cross_pairs(still_open.select("bucket", "sim", "grp", F.col("first").alias("node")), near)
+        more = cross_pairs(still_open.select("bucket", "sim", "few", "grp", F.col("first").alias("node")), near)
         more = stored(confirmed(more, texts, percent), "links")
         if not more.isEmpty():
             links = links.unionByName(more)

@@ -111,7 +111,7 @@ def test_line_dedup(spark, none):
     cut = {r.doc_id: (r.text, r.n_removed) for r in got}
     assert cut[1] == (rows[0][1], 0) and cut[3] == (None, 0) and cut[4] == ("", 0)
     assert cut[5] == ("", 2) and cut[6] == ("another line", 0)
-    assert cut[2][1] in (1, 2) and cut[2][0].endswith("...")
+    assert cut[2] == ("...", 2)
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
@@ -207,3 +207,25 @@ def test_repeated_phrase_does_not_decide_a_line_hash(spark):
     lines = [" ".join(f"{name}{i}" for i in range(40)) + " again" * 300 for name in ("apple", "stone")]
     rows = line_dedup.hashed_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")).collect()
     assert bin((rows[0].sim ^ rows[1].sim) & (2**64 - 1)).count("1") > line_dedup.BITS_APART
+
+
+def test_line_dedup_finds_edited_lines(spark):
+    # Made-up lines; the second half are copies with letters or a word changed.
+    rng = random.Random(11)
+    lines = [" ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(rng.randint(8, 60))) for _ in range(600)]
+    copies = []
+    for i, line in enumerate(lines):
+        found = line.split()
+        for _ in range(1 + len(found) // 20):
+            at = rng.randrange(len(found))
+            found[at] = "zz" + found[at][2:] if i % 2 else "".join(rng.choices("qrstuvw", k=min(4, len(found[at]))))
+        copies.append(" ".join(found))
+    alike = {i for i, (x, y) in enumerate(zip(lines, copies)) if x != y and 10 * edit_distance(x, y) <= max(len(x), len(y))}
+    docs = spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")
+    gone = {r.doc_id - len(lines) for r in line_dedup.repeated_lines(docs).collect()}
+    assert len(alike) > 500 and gone <= alike and len(gone) >= 0.9 * len(alike)
+
+
+def test_line_dedup_finds_edits_in_lines_of_few_words(spark):
+    rows = [(1, "subscribe to our weekly newsletter"), (2, "subscribe to our weekly newsletters"), (3, "unsubscribe from this list")]
+    assert [r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [2]
