@@ -92,7 +92,8 @@ class QuadraticDiscriminant:
     @classmethod
     def fit(cls, rows: DataFrame, label: str, shrinkage: float = SHRINKAGE) -> QuadraticDiscriminant:
         """From sums over all ``rows``, taken by Spark in one aggregation. A class
-        without rows gets the moments of the other and a small prior."""
+        without rows gets the moments of the other and a small prior. Without any
+        labelled row both classes are the same, and every score is 0.5."""
         k = len(FEATURES)
         pairs = [(i, j) for i in range(k) for j in range(i, k)]
         sums = rows.groupBy(F.col(label).cast("int").alias("y")).agg(
@@ -102,7 +103,7 @@ class QuadraticDiscriminant:
         )
         found = {r["y"]: np.array(r[1:], float) for r in sums.collect() if r["y"] in (0, 1)}
         if not found:
-            raise ValueError("no labelled rows to learn from")
+            return cls(np.full(2, 0.5), np.zeros((2, k)), np.array([np.eye(k)] * 2), np.zeros(2))
         priors, means, factors, log_dets = [], [], [], []
         for y in (0, 1):
             s = found.get(y, found.get(1 - y))
@@ -136,7 +137,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, cut: float = CUT) -> Data
 
     ``labels`` (doc_id, quality) teaches the model, without the held-out
     documents. ``predicted`` is 1 from a score of ``cut`` on. NULL and empty
-    texts are scored by their statistics like all others."""
+    texts are scored by their statistics like all others. If no document outside
+    the held-out ones has a label, every score is 0.5."""
     rows = stored(text_statistics(docs), "statistics")
     learn = rows.join(labels.select("doc_id", "quality").where("quality IN (0, 1)"), "doc_id").where(~held_out())
     model = QuadraticDiscriminant.fit(learn, "quality")

@@ -186,6 +186,10 @@ def test_quality_model(spark, none):
     truth = {i: y for i, _, y in good + bad}
     assert len(got) == 222 and all(0 <= r.score <= 1 for r in got)
     assert all(r.predicted == truth[r.doc_id] for r in got if r.held_out and r.doc_id in truth)
+    labels = rows.select("doc_id", "quality")
+    assert quality_model.quality_scores(none, labels).count() == 0
+    unlabelled = quality_model.quality_scores(rows, labels.limit(0)).collect()
+    assert len(unlabelled) == 222 and {r.score for r in unlabelled} == {0.5}
 
 
 def test_web_archives(spark, tmp_path):
