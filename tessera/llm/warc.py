@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import small_batches, stored
@@ -31,21 +31,25 @@ CHUNKS = (
 )
 
 
+def _body() -> Column:
+    return F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+
+
 def revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload equals that of a page with
-    a larger id and has at least ``REVISIT_BYTES`` bytes."""
-    body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    """(page_id, digest, refers_to), each once, of the payloads that equal that of a
+    page with a larger id and have at least ``REVISIT_BYTES`` bytes."""
+    body = _body()
     long = pages.select("page_id", F.sha1(body).alias("digest"), F.length(body).alias("n")).where(F.col("n") >= REVISIT_BYTES)
     newest = long.groupBy("digest", "n").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    return long.join(newest, ["digest", "n"]).where("page_id != refers_to").select("page_id", "refers_to")
+    return long.join(newest, ["digest", "n"]).where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
-def _head(page_id: int, url: str | None, refers_to: int | None, payload: bytes) -> bytes:
+def _head(record: str, url: str | None, refers_to: str | None, payload: bytes) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     fields = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <{record}>",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Target-URI: {re.sub(r'\s', '%20', url or 'about:blank')}",
         f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}",
@@ -58,8 +62,9 @@ def _head(page_id: int, url: str | None, refers_to: int | None, payload: bytes)
 
 
 def write_archives(pages: DataFrame, path: str) -> DataFrame:
-    """Write every page (page_id, url, html) to archives in the shared folder
-    ``path``; returns their table (file, records). A NULL page is empty. Each
+    """Write every row of ``pages`` (page_id, url, html) to archives in the shared
+    folder ``path``; returns their table (file, records). A NULL page is empty, and
+    a page without an id gets a response record with a random id. Each
     attempt of a task has a file of its own, and only files of finished tasks
     are in the table, so a lost executor leaves no half-written archive in it."""
 
@@ -71,9 +76,10 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
             for pdf in batches:
                 for page_id, url, html, refers_to in zip(pdf["page_id"], pdf["url"], pdf["html"], pdf["refers_to"]):
                     payload = (html or "").encode("utf-8", "replace")
-                    refers_to = None if pd.isna(refers_to) else int(refers_to)
+                    refers_to = None if pd.isna(refers_to) else refers_to
+                    record = uuid.uuid4().urn if pd.isna(page_id) else f"urn:page:{page_id}"
                     pack = zlib.compressobj(6, zlib.DEFLATED, 31)
-                    out.write(pack.compress(_head(page_id, url, refers_to, payload)))
+                    out.write(pack.compress(_head(record, url, refers_to, payload)))
                     if refers_to is None:
                         for at in range(0, len(payload), CHUNK_BYTES):
                             out.write(pack.compress(memoryview(payload)[at : at + CHUNK_BYTES]))
@@ -82,7 +88,9 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
         yield pd.DataFrame({"file": [name], "records": [records]})
 
     small_batches(pages.sparkSession)
-    whole = pages.select("page_id", "url", "html").where("page_id IS NOT NULL").join(revisits(pages), "page_id", "left")
+    whole = pages.select("page_id", "url", "html", F.sha1(_body()).alias("digest")).join(revisits(pages), ["page_id", "digest"], "left")
+    # As strings, since pandas turns whole numbers beside NULLs into fractions.
+    whole = whole.select(F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string"))
     return stored(whole.mapInPandas(run, "file string, records long"), "archives")
 
 
@@ -99,8 +107,9 @@ def _fields(stream) -> dict[str, str] | None:
     return None
 
 
-def _number(record: str) -> int:
-    return int(record.rpartition(":")[2].rstrip(">"))
+def _number(record: str) -> int | None:
+    """The page's id, or None for a record with a random id."""
+    return None if record.startswith("<urn:uuid:") else int(record.rpartition(":")[2].rstrip(">"))
 
 
 def _chunks(stream, chunk_bytes: int, with_data: bool) -> Iterator[tuple]:
@@ -149,12 +158,12 @@ def read_archives(spark: SparkSession, archives: DataFrame, path: str, chunk_byt
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=columns, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def archived_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
     """Write ``pages`` below ``path``, read the archives back, and return one row
-    per page: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    per row of ``pages``: page_id, payload_bytes, payload_digest, record_type, refers_to."""
     chunks = read_archives(spark, write_archives(pages, path), path, with_data=False)
     return chunks.where("last").select(
         "page_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"), "record_type", "refers_to"

@@ -206,6 +206,18 @@ def test_web_archives(spark, tmp_path):
     assert warc.archived_pages(spark, df.limit(0), str(tmp_path / "e")).count() == 0
 
 
+def test_web_archives_keep_repeated_rows_and_rows_without_id(spark, tmp_path):
+    long, other, large = "<p>a</p>" * 400, "<p>b</p>" * 400, 2**60 + 1
+    pages = [(1, "u", long), (1, "u", long), (1, "u", other), (large, "u", long), (None, "u", long), (None, "u", "x")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = Counter((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in warc.archived_pages(spark, df, str(tmp_path / "w")).collect())
+    a, b, x = (hashlib.sha1(t.encode()).hexdigest() for t in (long, other, "x"))
+    assert got == {
+        (1, a, "revisit", large): 2, (1, b, "response", None): 1, (large, a, "response", None): 1,
+        (None, a, "response", None): 1, (None, x, "response", None): 1,
+    }
+
+
 def test_repeated_phrase_does_not_decide_a_line_hash(spark):
     # Filler text made up for the test: unlike lines that share one phrase many times.
     lines = [" ".join(f"{name}{i}" for i in range(40)) + " again" * 300 for name in ("apple", "stone")]
