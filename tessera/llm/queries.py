@@ -4,10 +4,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import (
-    decontaminate, license_scan, line_dedup, near_duplicates, packing, quality_model, quality_rules, repeated_passages, token_store, warc,
+    decontaminate, license_scan, line_dedup, near_duplicates, packing, quality_model, quality_rules, repeated_passages, token_alignment,
+    token_counts, token_store, warc,
 )
+from tessera.llm.words import stored
 from tessera.session import table_path, work_path
 
 
@@ -65,3 +68,18 @@ def near_duplicates_by_shingles(spark: SparkSession, root: str) -> DataFrame:
 def archived_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Records of all pages, written to web archives and read back."""
     return warc.archived_pages(spark, _table(spark, root, "pages"), work_path(spark, "archives"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common
+    its pairs of ids are in all documents."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    parts = token_alignment.aligned(_table(spark, root, "documents")).withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.document_scores(stored(parts, "alignment")).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def tokens_per_document(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 512."""
+    return token_counts.token_counts(_table(spark, root, "documents"))
