@@ -17,6 +17,7 @@ the documents, so that neither way shuffles a row per link.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,8 +34,9 @@ from tessera.llm.tokens import tokenizer_path
 from tessera.llm.words import small_batches
 
 BYTE_TOKENS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BLOCK_ROWS = 50_000
-CHARS_HELD = 20_000_000
+BLOCK_ROWS, BLOCK_CHARS = 50_000, 4_000_000
+PARTS_HELD = 400_000
+LEARNT_AT_ONCE = 10_000
 ID_BITS = 20
 
 DOCUMENT = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string())]
@@ -73,56 +75,67 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
         self.a_bytes, self.b_bytes = byte_tokens(self.a), piece_tokens(self.b)
+        self.a_width, self.b_width = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        #: Each id as text, with the mark that follows it.
+        self.written = {mark: np.array([f"{i}{mark}" for i in ids], object) for mark in ",|;\n"}
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.chars = 0
         self.groups: list[str] = []
         #: Per part: tokens of A, tokens of B, groups (-1: the bytes differ from the part).
-        self.sizes: list[tuple[int, int, int]] = []
-        self.links: list[np.ndarray] = []
+        self.sizes = array("q")
+        self.links = array("q")
 
-    def learn(self, parts: list[str]) -> None:
-        """Align parts not met before."""
+    def parts(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The number of each part of ``texts``. New parts are aligned first."""
+        new = list(set().union(*texts).difference(self.known))
+        for first in range(0, len(new), LEARNT_AT_ONCE):
+            self._learn(new[first : first + LEARNT_AT_ONCE])
+        return [np.fromiter(map(self.known.__getitem__, found), np.int64, len(found)) for found in texts]
+
+    def _learn(self, parts: list[str]) -> None:
         encoded = self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)
+        a = [x.ids for x in encoded]
         # Alone, a blank part would have no pieces; after a letter it has its own.
-        pieces = self.b.encode(["x " + p for p in parts], num_threads=1)
-        for part, a, b in zip(parts, encoded, pieces):
-            self.known[part] = len(self.known)
-            self.chars += len(part)
-            self._align((" " + part).encode("utf-8", "replace"), a.ids, b[1:])
-
-    def _align(self, data: bytes, a: list[int], b: list[int]) -> None:
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_tokens) != data or b"".join(b_tokens) != data:
-            self.sizes.append((0, 0, -1))
-            self.groups.append("")
-            self.links.append(np.empty(0, np.int64))
-            return
-        ends, end = {}, 0
-        for i, token in enumerate(a_tokens):
-            end += len(token)
-            ends[end] = i
-        groups, links, end, a_from, b_from = [], [], 0, 0, 0
-        for j, token in enumerate(b_tokens):
-            end += len(token)
-            i = ends.get(end)
-            if i is not None:
-                links.append(a[i] << ID_BITS | b[j])
-                groups.append(",".join(map(str, a[a_from : i + 1])) + "|" + ",".join(map(str, b[b_from : j + 1])))
-                a_from, b_from = i + 1, j + 1
-        self.sizes.append((len(a), len(b), len(groups)))
-        self.groups.append(";".join(groups))
-        self.links.append(np.array(links, np.int64))
-
-    def parts(self, text: str) -> np.ndarray:
-        """Numbers of the parts of ``text``."""
-        found = text_parts(text)
-        new = set(found).difference(self.known)
-        if new:
-            self.learn(sorted(new))
-        return np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        b = [ids[1:] for ids in self.b.encode(["x " + p for p in parts], num_threads=1)]
+        whole = [
+            b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == f" {p}".encode("utf-8", "replace")
+            for p, x, y in zip(parts, a, b)
+        ]
+        # Parts whose bytes were changed come last, without tokens.
+        good = [i for i, same in enumerate(whole) if same]
+        n_a, n_b = (np.array([len(ids[i]) for i in good], np.int64) for ids in (a, b))
+        n_groups = self._align(*(np.array([t for i in good for t in ids[i]], np.int64) for ids in (a, b)), n_a)
+        bad = [i for i, same in enumerate(whole) if not same]
+        self.groups += [""] * len(bad)
+        self.sizes.frombytes(np.stack([n_a, n_b, n_groups], axis=1).tobytes())
+        self.sizes.extend([0, 0, -1] * len(bad))
+        for i in good + bad:
+            self.known[parts[i]] = len(self.known)
+
+    def _align(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray) -> np.ndarray:
+        """Hold links and groups of parts that stand one after the other as ids ``a``
+        and ``b``, of which ``n_a`` ids of A belong to each; returns their numbers of groups."""
+        if not len(a):
+            return np.zeros(len(n_a), np.int64)
+        a_end, b_end = np.cumsum(self.a_width[a]), np.cumsum(self.b_width[b])
+        a_last, b_last = np.flatnonzero(np.isin(a_end, b_end)), np.flatnonzero(np.isin(b_end, a_end))
+        self.links.frombytes((a[a_last] << ID_BITS | b[b_last]).tobytes())
+        part_end = np.cumsum(n_a)
+        n_groups = np.diff(np.searchsorted(a_last, part_end - 1, "right"), prepend=0)
+
+        # A group's ids of A stand before its ids of B.
+        a_place = np.arange(len(a)) + np.append(0, b_last + 1)[np.searchsorted(a_last, np.arange(len(a)))]
+        b_place = np.arange(len(b)) + (a_last + 1)[np.searchsorted(b_last, np.arange(len(b)))]
+        text = np.empty(len(a) + len(b), object)
+        text[a_place], text[b_place] = self.written[","][a], self.written[","][b]
+        text[a_place[a_last]], text[b_place[b_last]] = self.written["|"][a[a_last]], self.written[";"][b[b_last]]
+        last = b_last[np.cumsum(n_groups) - 1]
+        text[b_place[last]] = self.written["\n"][b[last]]
+        self.groups += "".join(text.tolist()).split("\n")[:-1]
+        return n_groups
 
 
 @lru_cache(maxsize=1)
@@ -175,32 +188,25 @@ def _batch(n: int, block: int, columns: dict) -> pa.RecordBatch:
     )
 
 
-def _block(ids: pa.Array, texts: pa.Array, block: int, held: Aligner) -> Iterator[pa.RecordBatch]:
-    if held.chars > CHARS_HELD:
+def _block(ids: pa.Array, texts: list[str], block: int, held: Aligner) -> Iterator[pa.RecordBatch]:
+    if len(held.known) > PARTS_HELD:
         held.forget()
-    docs = []
-    for text in texts:
-        parts = held.parts(text.as_py()) if text.is_valid and text.as_py() else np.empty(0, np.int64)
-        docs.append(parts if all(held.sizes[p][2] >= 0 for p in set(parts.tolist())) else parts[:0])
-    doc = np.repeat(np.arange(len(docs)), [len(p) for p in docs])
-    used, part = np.unique(np.concatenate(docs), return_inverse=True)
-    sizes = np.array([held.sizes[p] for p in used.tolist()], np.int64).reshape(-1, 3)
+    docs = held.parts([text_parts(t) if t else [] for t in texts])
+    sizes, links = np.array(held.sizes).reshape(-1, 3), np.array(held.links)
+    docs = [parts if (sizes[parts, 2] >= 0).all() else parts[:0] for parts in docs]
+    doc, part = np.repeat(np.arange(len(docs)), [len(p) for p in docs]), np.concatenate(docs)
     n_a, n_b, n_groups = (np.bincount(doc, weights=c[part], minlength=len(docs)).astype(np.int64) for c in sizes.T)
     strings = (";".join(map(held.groups.__getitem__, p.tolist())) for p in docs)
     yield _batch(len(docs), block, {
         "place": np.arange(len(docs)), "doc_id": ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "groups": pa.array(strings, pa.string()),
     })
-    if not len(used):
-        return
     # Count the parts of each document first: they are fewer than its links.
-    key, times = np.unique(doc * len(used) + part, return_counts=True)
-    doc, part = key // len(used), key % len(used)
-    links = [held.links[p] for p in used.tolist()]
-    many = np.array([len(x) for x in links])
-    starts = np.cumsum(many) - many
+    key, times = np.unique(doc * len(sizes) + part, return_counts=True)
+    doc, part = np.divmod(key, max(1, len(sizes)))
+    many = np.maximum(sizes[:, 2], 0)
     rows = many[part]
     inside = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
-    pair = np.concatenate(links)[np.repeat(starts[part], rows) + inside]
+    pair = links[np.repeat((np.cumsum(many) - many)[part], rows) + inside]
     for columns in postings(pair, np.repeat(doc, rows), np.repeat(times, rows), len(docs)):
         yield _batch(len(columns["a"]), block, columns)
 
@@ -220,10 +226,13 @@ def aligned(docs: DataFrame, a_path: str | None = None, b_path: str | None = Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, block = aligner(a_path, b_path), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS):
-                rows = batch.slice(first, BLOCK_ROWS)
-                yield from _block(rows.column("doc_id"), rows.column("text"), block, held)
-                block += 1
+            first, chars, texts = 0, 0, []
+            for i, text in enumerate(batch.column("text"), 1):
+                texts.append(text.as_py() or "")
+                chars += len(texts[-1])
+                if chars > BLOCK_CHARS or len(texts) == BLOCK_ROWS or i == batch.num_rows:
+                    yield from _block(batch.column("doc_id").slice(first, i - first), texts, block, held)
+                    first, chars, texts, block = i, 0, [], block + 1
 
     small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PARTS_DDL)
