@@ -38,6 +38,16 @@ def star_pairs(members: DataFrame, fits: Column | None = None) -> DataFrame:
     )
 
 
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a < b) of each node of ``members`` (bucket, node) with the hub of every
+    bucket that it is in; the hub is the node that shares most buckets with others."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    degree = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("degree"))
+    hubs = members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("hub"))
+    pairs = members.join(hubs, "bucket").where("node != hub")
+    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
 def with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``grp``: the component of ``node``, or the node itself."""
     return members.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")).drop("component")

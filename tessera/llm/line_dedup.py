@@ -4,11 +4,16 @@ Lines are compared by their words in lower case, without ASCII punctuation.
 Each distinct line gets ``KEYS`` keys, each made of ``LEAST`` minimum hashes of
 its pairs of adjacent words. Lines with a few edits share most pairs, and so
 almost always a key; unlike lines rarely do. In a line of few words one edit
-changes most pairs, so runs of four bytes take their place. Lines that share a
-key are compared by a 64-bit SimHash of their longer words, each counted once, so
-that a phrase repeated all over a line doesn't decide it. An edit similarity then
-confirms each candidate, and of every connected group of lines only the first
-occurrence stays.
+changes most pairs, so runs of four bytes take their place.
+
+Of the lines that share a key, each is first compared with one of them, the hub.
+Unlike lines share keys where they quote the same passage, and there can be any
+number of them. So a line unlike its hub gets new keys, made of what it has
+beyond the hub: there the passage is gone, and only lines that are alike in the
+rest meet again. These are compared by a 64-bit SimHash of their longer words,
+each counted once, so that a phrase repeated all over a line doesn't decide it.
+An edit similarity confirms each candidate, and of every connected group of lines
+only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.edit_distance import edit_distance
-from tessera.llm.grouping import components, cross_pairs, star_pairs, with_group
+from tessera.llm.grouping import components, cross_pairs, hub_pairs, with_group
 from tessera.llm.words import GOLDEN, hash_words, mix, small_batches, stored
 
 PERCENT = 90
 BITS_APART = 20
-KEYS, LEAST = 8, 3
+KEYS, LEAST, LEAST_BEYOND = 8, 3, 2
 FEW_WORDS = 8
 SLICE = 100_000
 _KEEP = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -49,11 +54,11 @@ def simhashes(hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).reshape(-1)
 
 
-def _keys(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _keys(features: np.ndarray, sizes: np.ndarray, least: int = LEAST) -> np.ndarray:
     """One row of ``KEYS`` 32-bit keys for each run of ``sizes`` features. Two
     runs agree on a minimum with the probability that a feature of either is in both."""
     starts = np.cumsum(sizes) - sizes
-    factors = mix(np.arange(1, KEYS * LEAST + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
+    factors = mix(np.arange(1, KEYS * least + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
     out = np.zeros((len(sizes), KEYS), np.uint64)
     for i, factor in enumerate(factors):
         out[:, i % KEYS] = mix(out[:, i % KEYS] * GOLDEN + np.minimum.reduceat(features * factor, starts))
@@ -71,9 +76,9 @@ def line_keys(lines: list[bytes], hashes: np.ndarray, sizes: np.ndarray) -> np.n
     few = np.flatnonzero(sizes <= FEW_WORDS)
     if len(few):
         # Three zero bytes after each line keep its runs apart from the next line's.
-        text = np.frombuffer(b"".join(lines[i] + bytes(3) for i in few) + bytes(3), np.uint8).astype(np.uint64)
+        text = np.frombuffer(b"".join(lines[i] + bytes(3) for i in few), np.uint8).astype(np.uint64)
         runs = text[:-3] | text[1:-2] << np.uint64(8) | text[2:-1] << np.uint64(16) | text[3:] << np.uint64(24)
-        short = _keys(mix(runs * GOLDEN), np.array([len(lines[i]) + 3 for i in few]))
+        short = _keys(mix(runs[text[:-3] > 0] * GOLDEN), np.array([len(lines[i]) for i in few]))
         both = sizes[few] >= FEW_WORDS - 1
         short[both, KEYS // 2 :] = keys[few[both], KEYS // 2 :]
         keys[few] = short
@@ -93,31 +98,39 @@ def _hashed(lines: list[bytes], words: list[bytes], sizes: np.ndarray) -> dict:
     }
 
 
+def versions(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, text) of the rows with an id and a text. ``version`` tells
+    texts apart that share an id."""
+    text = F.col("text").cast("string")
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.alias("text"))
+
+
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, node, sim, few, keys): each line with a word, its hash and
-    SimHash, whether it has few words, and its keys. ``line`` counts from 0."""
+    """(doc_id, version, line, node, sim, few, keys): each line with a word, its hash
+    and SimHash, whether it has few words, and its keys. ``line`` counts from 0."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             ids, numbers, sizes, words, whole = [], [], [], [], []
-            for i, (doc_id, text) in enumerate(zip(pdf["doc_id"], pdf["text"]), 1):
-                for number, line in enumerate((text or "").split("\n")):
+            for i, (doc_id, version, text) in enumerate(zip(pdf["doc_id"], pdf["version"], pdf["text"]), 1):
+                for number, line in enumerate(text.split("\n")):
                     if found := line_words(line):
-                        ids.append(doc_id)
+                        ids.append((doc_id, version))
                         numbers.append(number)
                         whole.append(b" ".join(found))
                         sizes.append(len(found))
                         words += found
                 if words and (len(words) > SLICE or i == len(pdf)):
-                    yield pd.DataFrame({"doc_id": ids, "line": numbers} | _hashed(whole, words, np.array(sizes)))
+                    names = dict(zip(("doc_id", "version"), np.array(ids, np.int64).T))
+                    yield pd.DataFrame(names | {"line": numbers} | _hashed(whole, words, np.array(sizes)))
                     ids, numbers, sizes, words, whole = [], [], [], [], []
 
     small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, line int, node long, sim long, few boolean, keys array<int>")
+    return versions(docs).mapInPandas(run, "doc_id long, version long, line int, node long, sim long, few boolean, keys array<int>")
 
 
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, words): the words of the lines named by ``wanted`` (node, doc_id, line)."""
+    """(node, words): the words of the lines named by ``wanted`` (node, doc_id, version, line)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -128,69 +141,113 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     rows += [(w["node"], b" ".join(line_words(lines[w["line"]])).decode()) for w in want]
                 yield pd.DataFrame(rows, columns=["node", "words"])
 
-    want = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line")).alias("want"))
-    return docs.select("doc_id", "text").join(want, "doc_id").select("text", "want").mapInPandas(run, "node long, words string")
+    want = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("node", "line")).alias("want"))
+    return versions(docs).join(want, ["doc_id", "version"]).select("text", "want").mapInPandas(run, "node long, words string")
+
+
+def alike(x: str, y: str, percent: int) -> bool:
+    """Whether the edit distance is within what ``percent`` similarity allows."""
+    room = (100 - percent) * max(len(x), len(y))
+    return 100 * abs(len(x) - len(y)) <= room and 100 * edit_distance(x, y) <= room
+
+
+def _features(line: str) -> list[set[str]]:
+    """Pairs of adjacent words, and for a line of few words runs of four characters."""
+    words = line.split()
+    pairs = {f"{a} {b}" for a, b in zip(words, words[1:])} or {line}
+    return [pairs] if len(words) > FEW_WORDS else [pairs, {line[i : i + 4] for i in range(len(line))}]
+
+
+def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(a, b, keys_a, keys_b) for ``pairs`` of lines. The keys are NULL if the lines
+    are alike; else they are made of what one has beyond the other."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for first in range(0, len(pdf), 1000):
+                rows = pdf.iloc[first : first + 1000]
+                out: dict[str, list] = {"a": rows["a"], "b": rows["b"], "keys_a": [None] * len(rows), "keys_b": [None] * len(rows)}
+                beyond, owners = [], []
+                for i, (x, y) in enumerate(zip(rows["x"], rows["y"])):
+                    if not alike(x, y, percent):
+                        of_x, of_y = _features(x), _features(y)
+                        for column, own, others in (("keys_a", of_x, of_y), ("keys_b", of_y, of_x)):
+                            beyond += [list(f - others[min(k, len(others) - 1)] or f) for k, f in enumerate(own)]
+                            owners += [(column, i)] * len(own)
+                if beyond:
+                    hashes = mix(hash_words([f.encode() for features in beyond for f in features]))
+                    for (column, i), keys in zip(owners, _keys(hashes, np.array([len(f) for f in beyond]), LEAST_BEYOND)):
+                        out[column][i] = keys if out[column][i] is None else np.concatenate([out[column][i], keys])
+                yield pd.DataFrame(out)
+
+    return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").mapInPandas(run, "a long, b long, keys_a array<int>, keys_b array<int>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose edit distance is within what ``percent`` similarity allows."""
+    """The ``pairs`` (a, b) of lines that are alike."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            keep = []
-            for x, y in zip(pdf["x"], pdf["y"]):
-                room = (100 - percent) * max(len(x), len(y))
-                keep.append(100 * abs(len(x) - len(y)) <= room and 100 * edit_distance(x, y) <= room)
-            yield pdf.loc[keep, ["a", "b"]]
+            yield pdf.loc[[alike(x, y, percent) for x, y in zip(pdf["x"], pdf["y"])], ["a", "b"]]
 
     return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").mapInPandas(run, "a long, b long")
 
 
+def shared_keys(lines: DataFrame, keys: str) -> DataFrame:
+    """(node, bucket) for every key that several of ``lines`` have."""
+    members = lines.select("node", F.posexplode(keys).alias("place", "key"))
+    members = members.select("node", (F.col("key").cast("long") * 2 * KEYS + F.col("place")).alias("bucket")).distinct()
+    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("bucket")
+    return members.join(several, "bucket")
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, line) of every line that repeats an earlier one, where earlier
-    means a smaller id, or a smaller number in the same document."""
+    """(doc_id, version, line) of every line that repeats an earlier one, where
+    earlier means a smaller id and version, or a smaller number in the same text."""
     lines = stored(hashed_lines(docs), "lines")
-    distinct = lines.groupBy("node").agg(*(F.first(c).alias(c) for c in ("sim", "few", "keys")), F.min(F.struct("doc_id", "line")).alias("at"))
-    members = distinct.select("node", "sim", "few", F.posexplode("keys").alias("place", "key"))
-    members = members.select("node", "sim", "few", (F.col("key").cast("long") * KEYS + F.col("place")).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "blocks")
-    wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("node", "at.doc_id", "at.line")
+    distinct = lines.groupBy("node").agg(*(F.first(c).alias(c) for c in ("sim", "few", "keys")), F.min(F.struct("doc_id", "version", "line")).alias("at"))
+    members = stored(shared_keys(distinct, "keys"), "blocks")
+    wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("node", "at.*")
     texts = stored(line_texts(docs, wanted), "line-texts")
 
+    with_hub = stored(compared(hub_pairs(members), texts, percent), "compared")
+    links = with_hub.where("keys_a IS NULL").select("a", "b")
+    groups = components(links)
+
+    unlike = with_hub.where("keys_a IS NOT NULL")
+    unlike = unlike.select(F.col("a").alias("node"), F.col("keys_a").alias("beyond")).unionByName(unlike.select(F.col("b").alias("node"), F.col("keys_b").alias("beyond")))
+    still_open = shared_keys(unlike, "beyond").join(distinct.select("node", "sim", "few"), "node")
+    # One line stands for all with its SimHash in a group.
+    still_open = with_group(still_open, groups).groupBy("bucket", "sim", "few", "grp").agg(F.min("node").alias("node"))
     # One edit changes much of the SimHash of a line of few words.
     near = (F.bit_count(F.col("l.sim").bitwiseXOR(F.col("r.sim"))) <= BITS_APART) | (F.col("l.few") & F.col("r.few"))
-    links = stored(confirmed(star_pairs(members, near), texts, percent), "links")
-    groups = components(links)
-    # One line of each SimHash and group joins most groups that the hubs left
-    # apart; only what is still open then takes all lines.
-    for alike in (["bucket", "sim", "few", "grp"], ["bucket", "sim", "few", "grp", "node"]):
-        still_open = with_group(members, groups).groupBy(alike).agg(F.min("node").alias("first"))
-        more = cross_pairs(still_open.select("bucket", "sim", "few", "grp", F.col("first").alias("node")), near)
-        more = stored(confirmed(more, texts, percent), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = components(links)
+    more = stored(confirmed(stored(cross_pairs(stored(still_open, "open"), near), "pairs"), texts, percent), "links")
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
 
-    grouped = with_group(lines.select("doc_id", "line", "node"), groups)
-    first = grouped.groupBy("grp").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    return grouped.join(first, "grp").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
+    place = F.struct("doc_id", "version", "line")
+    grouped = with_group(lines.select("doc_id", "version", "line", "node"), groups)
+    first = grouped.groupBy("grp").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
+    return grouped.join(first, "grp").where(place != F.col("first")).select("doc_id", "version", "line")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and the number of cut
-    lines in ``n_removed``.
-
-    Every document stays, if need be with an empty text. Lines without a word
-    stay, a NULL text stays NULL, and rows without an id are left alone."""
-    gone = repeated_lines(docs.where("doc_id IS NOT NULL"), percent).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines"))
+    """``docs`` with repeated lines cut from ``text``, and the number of cut lines in
+    ``n_removed``, which replaces a column of that name.
+
+    Every row stays, if need be with an empty text. Lines without a word stay, a
+    NULL text stays NULL, and rows without an id are left alone. Different texts
+    under one id are different documents; rows equal in id and text are one, and
+    each gets its result."""
+    gone = repeated_lines(docs, percent).groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("version"))
     # Built from places, so the work is linear in the lines of a document.
     cut = F.expr(
-        "array_join(transform(array_except(sequence(0, size(text_lines) - 1), gone_lines), "
-        "i -> text_lines[i]), '\\n')"
+        "transform(array(split(row.text, '\\n')), lines -> array_join("
+        "transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\\n'))[0]"
     )
-    joined = docs.join(gone, "doc_id", "left").withColumn("text_lines", F.split("text", "\n"))
-    return joined.select(
-        *(F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.coalesce(F.size("gone_lines"), F.lit(0)).cast("long").alias("n_removed"),
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(cut)
+    return rows.join(gone, ["doc_id", "version"], "left").select(
+        *(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "n_removed"),
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
     )

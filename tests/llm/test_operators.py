@@ -245,3 +245,32 @@ def test_line_dedup_finds_edited_lines(spark):
 def test_line_dedup_finds_edits_in_lines_of_few_words(spark):
     rows = [(1, "subscribe to our weekly newsletter"), (2, "subscribe to our weekly newsletters"), (3, "unsubscribe from this list")]
     assert [r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [2]
+
+
+def test_line_dedup_keeps_texts_that_share_an_id_apart(spark):
+    # Lines made up for the test. The second text under id 2**60 + 1 has a line of its own.
+    big = 2**60 + 1
+    rows = [
+        (big, "a line about rivers and lakes\nfirst", 1, "x"), (big, "second\nonly in this text", 2, "x"), (big + 1, "second\nA line about rivers, and lakes", 3, "x"),
+        (None, "second", 4, "x"), (big + 2, "equal rows keep this", 5, "x"), (big + 2, "equal rows keep this", 5, "x"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_lines int, text_lines string")
+    docs = docs.withColumn("n_removed", docs.gone_lines).withColumnRenamed("text_lines", "version")
+    got = line_dedup.without_repeated_lines(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.gone_lines, r.text, r.n_removed, r.version) for r in got.collect()) == [
+        (1, rows[0][1], 0, "x"), (2, rows[1][1], 0, "x"), (3, "", 2, "x"), (4, "second", 0, "x"), (5, "equal rows keep this", 0, "x"), (5, "equal rows keep this", 0, "x"),
+    ]
+
+
+def test_line_dedup_of_lines_that_quote_one_passage(spark):
+    # Made-up lines: all quote the same passage, and every third is an edited copy of the one before.
+    rng = random.Random(4)
+    quote, lines = words(rng, 15), []
+    for i in range(300):
+        own = words(rng, 15) if i % 3 else lines[-1].split()[:15] if lines else words(rng, 15)
+        lines.append(" ".join([*own, *quote[:-1], quote[-1] + "x" * (i % 3 == 0)]))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    gone = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    copies = {i for i in range(3, 300, 3)}
+    assert gone <= copies and len(gone) >= 0.9 * len(copies)
