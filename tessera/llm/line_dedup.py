@@ -10,7 +10,7 @@ Of the lines that share a key, each is first compared with one of them, the hub.
 Unlike lines share keys where they quote the same passage, and there can be any
 number of them. So a line unlike its hub gets new keys, made of what it has
 beyond the hub: there the passage is gone, and only lines that are alike in the
-rest meet again. These are compared by a 64-bit SimHash of their longer words,
+rest, and unlike the same hub, meet again. These are compared by a 64-bit SimHash of their longer words,
 each counted once, so that a phrase repeated all over a line doesn't decide it.
 An edit similarity confirms each candidate, and of every connected group of lines
 only the first occurrence stays.
@@ -159,28 +159,27 @@ def _features(line: str) -> list[set[str]]:
 
 
 def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """(a, b, keys_a, keys_b) for ``pairs`` of lines. The keys are NULL if the lines
-    are alike; else they are made of what one has beyond the other."""
+    """(node, hub, beyond) for ``pairs`` of a line and its hub. ``beyond`` is NULL if
+    they are alike, and else has keys made of what the line has beyond the hub."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for first in range(0, len(pdf), 1000):
                 rows = pdf.iloc[first : first + 1000]
-                out: dict[str, list] = {"a": rows["a"], "b": rows["b"], "keys_a": [None] * len(rows), "keys_b": [None] * len(rows)}
-                beyond, owners = [], []
+                keys, beyond, owners = [None] * len(rows), [], []
                 for i, (x, y) in enumerate(zip(rows["x"], rows["y"])):
                     if not alike(x, y, percent):
-                        of_x, of_y = _features(x), _features(y)
-                        for column, own, others in (("keys_a", of_x, of_y), ("keys_b", of_y, of_x)):
-                            beyond += [list(f - others[min(k, len(others) - 1)] or f) for k, f in enumerate(own)]
-                            owners += [(column, i)] * len(own)
+                        of_hub = _features(y)
+                        new = [list(f - of_hub[min(k, len(of_hub) - 1)] or f) for k, f in enumerate(_features(x))]
+                        beyond += new
+                        owners += [i] * len(new)
                 if beyond:
                     hashes = mix(hash_words([f.encode() for features in beyond for f in features]))
-                    for (column, i), keys in zip(owners, _keys(hashes, np.array([len(f) for f in beyond]), LEAST_BEYOND)):
-                        out[column][i] = keys if out[column][i] is None else np.concatenate([out[column][i], keys])
-                yield pd.DataFrame(out)
+                    for i, found in zip(owners, _keys(hashes, np.array([len(f) for f in beyond]), LEAST_BEYOND)):
+                        keys[i] = found if keys[i] is None else np.concatenate([keys[i], found])
+                yield pd.DataFrame({"node": rows["node"], "hub": rows["hub"], "beyond": keys})
 
-    return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").mapInPandas(run, "a long, b long, keys_a array<int>, keys_b array<int>")
+    return pairs.join(texts.toDF("node", "x"), "node").join(texts.toDF("hub", "y"), "hub").mapInPandas(run, "node long, hub long, beyond array<int>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -193,10 +192,11 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").mapInPandas(run, "a long, b long")
 
 
-def shared_keys(lines: DataFrame, keys: str) -> DataFrame:
-    """(node, bucket) for every key that several of ``lines`` have."""
-    members = lines.select("node", F.posexplode(keys).alias("place", "key"))
-    members = members.select("node", (F.col("key").cast("long") * 2 * KEYS + F.col("place")).alias("bucket")).distinct()
+def shared_keys(lines: DataFrame, keys: str, *within: str) -> DataFrame:
+    """(node, bucket) for every key that several of ``lines`` have, with the same
+    values of the columns ``within``."""
+    members = lines.select("node", *within, F.posexplode(keys).alias("place", "key"))
+    members = members.select("node", F.xxhash64("place", "key", *within).alias("bucket")).distinct()
     several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("bucket")
     return members.join(several, "bucket")
 
@@ -211,12 +211,11 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = stored(line_texts(docs, wanted), "line-texts")
 
     with_hub = stored(compared(hub_pairs(members), texts, percent), "compared")
-    links = with_hub.where("keys_a IS NULL").select("a", "b")
+    links = with_hub.where("beyond IS NULL").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     groups = components(links)
 
-    unlike = with_hub.where("keys_a IS NOT NULL")
-    unlike = unlike.select(F.col("a").alias("node"), F.col("keys_a").alias("beyond")).unionByName(unlike.select(F.col("b").alias("node"), F.col("keys_b").alias("beyond")))
-    still_open = shared_keys(unlike, "beyond").join(distinct.select("node", "sim", "few"), "node")
+    unlike = with_hub.where("beyond IS NOT NULL")
+    still_open = shared_keys(unlike, "beyond", "hub").join(distinct.select("node", "sim", "few"), "node")
     # One line stands for all with its SimHash in a group.
     still_open = with_group(still_open, groups).groupBy("bucket", "sim", "few", "grp").agg(F.min("node").alias("node"))
     # One edit changes much of the SimHash of a line of few words.
