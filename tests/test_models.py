@@ -67,7 +67,7 @@ def test_least_squares_recovers_weights(spark, root):
 
 def test_hyperband_result(spark, root):
     r = fits.hyperband_ridge_search(spark, root).collect()[0]
-    assert 0.0 <= r.best_reg <= 20.0 and len(r.weights) == 10 and r.val_rmse >= 0
+    assert 0.0 <= r.best_reg <= 20.0 and len(r.weights) == 98 and 0 < r.val_rmse < 2.5
 
 
 def test_approx_visitors_within_tolerance(spark, root):
