@@ -7,10 +7,11 @@ matrices meet by a join on ``row_id``."""
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,28 @@ def matmul_vector(m: DataFrame, w: Sequence[float]) -> DataFrame:
     return m.select("row_id", product("values").alias("y"))
 
 
+def matmul(m: DataFrame, right: np.ndarray) -> DataFrame:
+    """``X %*% W`` for a matrix ``W`` small enough to travel with each task: (row_id,
+    values) with one value for each of its columns. A row that is NULL or has a
+    NULL cell gives NULL. Rows must be as wide as ``W`` is high."""
+    w = np.asarray(right, dtype=np.float64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("values")
+            whole = np.array([v.is_valid and not v.values.null_count for v in values], bool)
+            cells = values.filter(pa.array(whole)).flatten().to_numpy(zero_copy_only=False)
+            if len(cells) != whole.sum() * len(w):
+                raise ValueError(f"rows must have {len(w)} values")
+            places = np.concatenate([[0], np.cumsum(whole)]).astype(np.int32) * w.shape[1]
+            product = pa.array((cells.reshape(-1, len(w)) @ w).ravel())
+            offsets = pa.array(places, mask=np.append(~whole, False))
+            yield pa.RecordBatch.from_arrays([batch.column("row_id"), pa.ListArray.from_arrays(offsets, product)], ["row_id", "values"])
+
+    rows = m.select(F.col("row_id").cast("long"), F.col("values").cast("array<double>"))
+    return rows.mapInArrow(run, "row_id long, values array<double>")
+
+
 def relu_cells(values: str, shift: float) -> Column:
     """``max(x - shift, 0)`` for each cell; a NULL cell stays NULL."""
     return F.transform(values, lambda x: F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(x - shift, F.lit(0.0))))

@@ -19,3 +19,14 @@ INSTALLER_SHARE_BY_MONTH_SQL = """
 WITH g AS (SELECT substr(table_suffix, 1, 6) AS month, details.installer.name AS installer, COUNT(*) AS downloads
            FROM pkg_downloads GROUP BY 1, 2)
 SELECT month, installer, downloads, downloads / SUM(downloads) OVER (PARTITION BY month) AS share FROM g"""
+
+DOWNLOADS_DAILY_TREND_SQL = """
+WITH days AS (
+    SELECT file.project AS project, CAST(download_time AS DATE) AS day, count(*) AS downloads FROM pkg_downloads GROUP BY ALL
+)
+SELECT project, day, downloads, CAST(sum(downloads) OVER week AS BIGINT) AS week,
+       sum(downloads) OVER week / sum(downloads) OVER before AS growth
+FROM days
+WINDOW week AS (PARTITION BY project ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
+       before AS (PARTITION BY project ORDER BY day RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING)
+"""
