@@ -124,4 +124,4 @@ def test_network_trains_and_scores(spark, root):
 
 def test_conv_feature_width(spark, root):
     r = training.digit_conv_features(spark, root).limit(1).collect()[0]
-    assert len(r.features) == 8 * 13 * 13 and min(r.features) >= 0
+    assert len(r.features) == 64 * 12 * 12 and min(r.features) >= 0
