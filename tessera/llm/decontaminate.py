@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.edit_distance import best_match
-from tessera.llm.words import small_batches
+from tessera.llm.row_ids import without_found
+from tessera.llm.words import map_documents, small_batches
 
 EDITS_PERCENT = 4
 BLOCK_CHARS = 4_000_000
-SCHEMA = "doc_id long, item_id long, distance int, match_end long"
+COLUMNS = "item_id string, distance int, match_end long"
 
 
 def plain(text: str | None) -> str:
@@ -65,7 +66,7 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], percent: int) -> DataFr
                 rows += [(doc_id, items[k][0], d, stop) for k, (d, stop) in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "match_end"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+    return map_documents(docs.select("doc_id", "text"), run, COLUMNS)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = EDITS_PERCENT) -> DataFrame:
@@ -76,21 +77,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = EDITS_PER
     Case and runs of white space don't count; ``match_end`` counts characters
     of the text so simplified. Empty and NULL items match nothing. Items go to
     the executors in blocks of bounded size, and each block meets all
-    documents."""
+    documents. Rows that share an id are searched one by one."""
     spark = docs.sparkSession
     small_batches(spark)
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("length(trim(text)) > 0")
+    items = benchmark.select(F.col("item_id").cast("long").cast("string").alias("item_id"), "text").where("length(trim(text)) > 0")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    found = spark.createDataFrame([], SCHEMA)
+    found = spark.createDataFrame([], f"doc_id long, {COLUMNS}")
     for i in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()
         block = [(r.item_id, plain(r.text)) for r in block if plain(r.text)]
         if block:
             found = found.unionByName(_scan(docs, block, percent)) if i else _scan(docs, block, percent)
-    return found
+    return found.withColumn("item_id", F.col("item_id").cast("long"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, percent: int = EDITS_PERCENT) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    gone = contaminated(docs, benchmark, percent).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that contain a benchmark item. Of rows that
+    share an id or have none, only those with an item go."""
+    return without_found(docs, lambda rows: contaminated(rows, benchmark, percent))

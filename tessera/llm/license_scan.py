@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import small_batches
+from tessera.llm.words import map_documents, small_batches
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 PERCENT = 85
@@ -113,7 +113,8 @@ def license_scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, p
     ``last_word`` are the first and last of their starts (NULL without one),
     ``base_labels`` names them, ``labels`` adds the matched templates, and
     ``score`` is 1 for a named licence, else the largest share of a matched
-    template's words. NULL and empty texts have no words and no labels."""
+    template's words. NULL and empty texts have no words and no labels.
+    Rows that share an id, or have none, are scanned one by one."""
     small_batches(docs.sparkSession)
     sets = [(label, list(dict.fromkeys(notice_words(text)))) for label, texts in templates.items() for text in texts]
     counts = _vocabulary_counts(docs, frozenset(w for _, t in sets for w in t))
@@ -151,6 +152,6 @@ def license_scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, p
             out = pd.DataFrame(rows, columns=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
             yield out.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    return map_documents(
+        docs.select("doc_id", "text"), run, "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
     )

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.grouping import components, cross_pairs, star_pairs, with_group
-from tessera.llm.words import GOLDEN, lower_words, mix, shingle_set, small_batches, stored
+from tessera.llm.row_ids import per_row, without_found
+from tessera.llm.words import GOLDEN, lower_words, map_documents, mix, shingle_set, small_batches, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -77,7 +78,7 @@ def signatures(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS)
                     held, start, total = [], i + 1, 0
 
     small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return map_documents(docs.select("doc_id", "text"), run, "n_shingles long, digest binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -155,8 +156,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     (lower case; a shorter text is one shingle) have a Jaccard similarity of
     ``percent`` or more. ``component_id`` is the smallest id reachable over
     links, and ``kept`` marks that document. Texts without words, NULL
-    included, are linked with nothing.
+    included, are linked with nothing. Rows that share an id are compared like
+    other rows, each with its own text, and so are rows without an id; ``kept``
+    marks one row of each group.
     """
+    return per_row(docs, lambda rows: _groups(rows, size, percent), "component_id")
+
+
+def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     found = stored(signatures(docs, size), "signatures")
     classes = found.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = (
@@ -193,7 +200,6 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
 
 def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without the documents that repeat an earlier one; rows without
-    an id stay."""
-    gone = near_duplicate_groups(docs, size, percent).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that repeat an earlier one; rows that share
+    an id or have none are told apart by their texts."""
+    return without_found(docs, lambda rows: _groups(rows, size, percent).where("NOT kept"))

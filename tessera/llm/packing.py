@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tokens import text_encoder, tokenizer_path
-from tessera.llm.words import small_batches, stored
+from tessera.llm.words import map_documents, small_batches, stored
 from tessera.operators.positions import positions
 
 CAPACITY = 4096
@@ -156,13 +156,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_documents(docs.select("doc_id", "text"), run, "piece int, start long, length long, ids_crc32 long")
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of each document (doc_id, text): where it stands in the
     document and in the packed sequences. NULL and empty texts are one piece
-    that holds the end id alone."""
+    that holds the end id alone. Rows that share an id, or have none, are packed
+    one by one."""
     pieces = stored(token_pieces(docs, tokenizer or tokenizer_path(), capacity), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     cells = sum(counts.values()) // CELL_ROWS + 1
@@ -180,6 +181,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY
 
     cell = pieces.withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(cells)))
     ranked = positions(cell, ["cell", "doc_id", "piece"], F.col("cell"), ["length"], "rank").drop("cell")
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInPandas(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return map_documents(
+        ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank"),
+        place, "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
     )

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import small_batches, stored
+from tessera.llm.words import map_documents, small_batches, stored
 
 # Each statistic is a share, with the value that a text without evidence has.
 USUAL = {
@@ -77,7 +77,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             yield out
 
     small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES))
+    return map_documents(docs.select("doc_id", "text"), run, ", ".join(f"{f} double" for f in FEATURES))
 
 
 @dataclass
@@ -138,7 +138,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, cut: float = CUT) -> Data
     ``labels`` (doc_id, quality) teaches the model, without the held-out
     documents. ``predicted`` is 1 from a score of ``cut`` on. NULL and empty
     texts are scored by their statistics like all others. If no document outside
-    the held-out ones has a label, every score is 0.5."""
+    the held-out ones has a label, every score is 0.5. Rows that share an id, or
+    have none, are scored one by one; without an id, a row teaches nothing."""
     rows = stored(text_statistics(docs), "statistics")
     learn = rows.join(labels.select("doc_id", "quality").where("quality IN (0, 1)"), "doc_id").where(~held_out())
     model = QuadraticDiscriminant.fit(learn, "quality")
@@ -148,4 +149,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, cut: float = CUT) -> Data
             score = model.score(pdf[list(FEATURES)].to_numpy())
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "held_out": pdf["held_out"], "score": score, "predicted": (score >= cut).astype(np.int32)})
 
-    return rows.withColumn("held_out", F.coalesce(held_out(), F.lit(False))).mapInPandas(run, "doc_id long, held_out boolean, score double, predicted int")
+    return map_documents(rows.withColumn("held_out", F.coalesce(held_out(), F.lit(False))), run, "held_out boolean, score double, predicted int")

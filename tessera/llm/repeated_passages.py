@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import mix, small_batches, stored
+from tessera.llm.row_ids import per_row
+from tessera.llm.words import map_documents, mix, small_batches, stored
 
 LENGTH = 200
 LEAD = 32
@@ -240,7 +241,12 @@ def without_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     Every byte covered by a ``LENGTH``-byte string that also starts elsewhere,
     in the same or another document, is removed; all copies go. ``n_spans``
     counts the removed stretches, and ``kept`` holds the remaining bytes. NULL
-    counts as empty."""
+    counts as empty. Rows that share an id, or have none, are documents like all
+    others: what stands in two of them repeats."""
+    return per_row(docs, lambda rows: _without_repeats(rows, batches))
+
+
+def _without_repeats(docs: DataFrame, batches: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -259,8 +265,9 @@ def without_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                 rows.append((doc_id, len(data), removed, count, hashlib.sha256(left).hexdigest(), left))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    spans = repeated_spans(docs.where("doc_id IS NOT NULL"), batches)
+    spans = repeated_spans(docs, batches)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInPandas(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    return map_documents(
+        docs.select("doc_id", "text").join(spans, "doc_id", "left"),
+        run, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
     )

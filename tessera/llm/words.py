@@ -6,9 +6,12 @@ a task, gets the same values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import work_path
 
@@ -30,6 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_documents(docs: DataFrame, run: Callable, columns: str) -> DataFrame:
+    """``docs.mapInPandas``, where ``run`` returns ``doc_id`` and then ``columns``.
+
+    ``doc_id`` is text inside ``run``: next to a NULL, pandas would turn whole
+    numbers into fractions, which can't tell large ids apart."""
+    out = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(run, f"doc_id string, {columns}")
+    return out.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values (the splitmix64 finaliser)."""
     x = x ^ (x >> np.uint64(30))
