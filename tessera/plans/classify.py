@@ -122,10 +122,13 @@ def digit_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digit_fm_binary(spark: SparkSession, root: str) -> DataFrame:
-    """Factorization machine separating digits 0-4 from 5-9."""
-    rows = learning_rows(spark, root).select(
+    """Factorization machine separating digits 0-4 from 5-9. The vectors are
+    written first: each of the many training steps then reads a plain table."""
+    path = work_path(spark, "digit-halves")
+    learning_rows(spark, root).select(
         "image_id", "split", F.col("pixels").alias("features"), (F.col("label") < 5).cast("double").alias("target")
-    )
+    ).write.parquet(path)
+    rows = spark.read.parquet(path)
     model = C.fm_classifier(FM_FACTORS, SEED).fit(rows.where(F.col("split") == "train"))
     return model.transform(rows.where(F.col("split") == "test")).select(
         "image_id", "target", C.prob_one().alias("probability"),

@@ -96,11 +96,10 @@ def loan_sample_split(spark: SparkSession, root: str) -> DataFrame:
     return sample_split(loans(spark, root, ["loan_id"]), "loan_id", SPLIT_SEED, SAMPLE_SHARE)
 
 
-def loan_update_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Every correction beside the loan rows it names: old and new values."""
-    u = read_table(spark, root, "loan_updates", ["update_id", "loan_id", "batch_no", "op", "loan_status", "loan_amnt"])
-    ln = loans(spark, root, ["loan_id", "loan_status", "loan_amnt"])
-    return u.alias("u").join(ln.alias("l"), F.col("u.loan_id") == F.col("l.loan_id")).select(
+def corrections_beside_loans(updates: DataFrame, loan_rows: DataFrame) -> DataFrame:
+    """Every correction beside the loan rows it names: old and new values. Tables
+    written by ``write_bucketed`` on ``loan_id`` are joined without a shuffle."""
+    return updates.alias("u").join(loan_rows.alias("l"), F.col("u.loan_id") == F.col("l.loan_id")).select(
         F.col("u.update_id").alias("update_id"), F.col("u.loan_id").alias("loan_id"),
         F.col("u.batch_no").alias("batch_no"), F.col("u.op").alias("op"),
         F.col("l.loan_status").alias("old_status"), F.col("u.loan_status").alias("new_status"),
@@ -108,6 +107,12 @@ def loan_update_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def loan_update_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every correction beside the loan rows it names: old and new values."""
+    u = read_table(spark, root, "loan_updates", ["update_id", "loan_id", "batch_no", "op", "loan_status", "loan_amnt"])
+    return corrections_beside_loans(u, loans(spark, root, ["loan_id", "loan_status", "loan_amnt"]))
+
+
 # ---------------------------------------------------------------- statistics
 
 def loan_scale_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -153,13 +158,7 @@ def base_loans(spark: SparkSession, root: str) -> DataFrame:
     return loans(spark, root).dropDuplicates(["loan_id"])
 
 
-# Batches between full copies of the loan table: bounds how many batches a
-# read resolves, at the cost of one full write per this many batches.
-COMPACT_EVERY = 10
-
-
-def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_batch: int | None = None,
-                        compact_every: int | None = COMPACT_EVERY) -> ChangeLogTable:
+def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_batch: int | None = None) -> ChangeLogTable:
     """Keep a versioned loan table current: version 0 from ``loans``, then
     version b for each correction batch b in ascending order.
 
@@ -168,9 +167,7 @@ def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_ba
     batches up to the requested version against the full copy in one join.
     Committed versions are skipped, so a rerun after a stop resumes at the
     first uncommitted batch and rerunning a committed batch changes nothing.
-    Each version's time is the latest ``changed_at`` of its batch. Every
-    ``compact_every`` committed batches a new full copy is written, so a
-    read never resolves more than that many batches.
+    Each version's time is the latest ``changed_at`` of its batch.
     """
     t = ChangeLogTable(spark, table_root, "loan_id", CORRECTED_COLUMNS)
     updates = read_table(spark, root, "loan_updates")
@@ -180,14 +177,15 @@ def maintain_loan_table(spark: SparkSession, root: str, table_root: str, upto_ba
     batches = updates.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n"), F.max("changed_at").alias("t")
     ).orderBy("batch_no").collect()
-    for b in batches:
-        if upto_batch is not None and b.batch_no > upto_batch:
-            break
-        if b.batch_no <= t.latest_version():
-            continue
+    new = [b for b in batches if b.batch_no > t.latest_version() and (upto_batch is None or b.batch_no <= upto_batch)]
+    if new:
+        # Written once by batch, so that each commit reads only its own rows.
+        path = work_path(spark, "loan-corrections")
+        wanted = updates.where(F.col("batch_no").between(new[0].batch_no, new[-1].batch_no))
+        wanted.write.partitionBy("batch_no").parquet(path)
+        updates = spark.read.schema(updates.schema).parquet(path)
+    for b in new:
         t.add_batch(b.batch_no, updates.where(F.col("batch_no") == b.batch_no), source_rows=b.n, valid_from=b.t)
-        if compact_every and t.batches_since_copy() >= compact_every:
-            t.compact()
     return t
 
 

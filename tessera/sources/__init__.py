@@ -15,6 +15,7 @@ from tessera.sources.files import (
     read_libsvm,
     read_lines,
     read_table,
+    write_bucketed,
     write_libsvm,
     write_parquet,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "read_parsed_log",
     "read_quarantine",
     "read_table",
+    "write_bucketed",
     "write_libsvm",
     "write_parquet",
     "write_parsed_log",

@@ -35,6 +35,19 @@ CSV_OPTIONS = {
 }
 
 
+def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Save ``df`` at ``path`` as table ``name`` of the session's catalog, dealt
+    over ``buckets`` by ``key`` and sorted by it. Tables with equally many
+    buckets are joined on their keys without a shuffle, so this pays for large
+    tables that are joined again and again.
+
+    One task writes each bucket. A table in which one key holds a large share of
+    the rows is better left plain, where Spark splits that key's join."""
+    dealt = df.repartition(buckets, key)
+    dealt.write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line of the files under ``path``, with the file each
     line came from (``log_file``) and the line text (``line``). Only a line
