@@ -265,6 +265,56 @@ def loan_change_log(spark: SparkSession, root: str) -> DataFrame:
     return change_log(base_loans(spark, root), read_table(spark, root, "loan_updates"))
 
 
+BAD_STATUSES = ["Charged Off", "Default"]
+
+
+def default_vintages(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per table version and issue month: loans with a known status, and the share
+    of them that went bad.
+
+    Version 0 is counted once. Each correction then takes its loan out of the group
+    it was in and puts it into the new one, and running totals of these changes give
+    every version, so the cost doesn't grow with versions times loans. A loan that
+    was deleted before, or that only a correction knows, has no issue month."""
+    updates = updates.where("batch_no > 0")
+    latest = updates.groupBy("loan_id", F.col("batch_no").alias("version")).agg(
+        F.max_by(F.struct("op", "loan_status"), F.struct("changed_at", "update_id")).alias("u")
+    )
+    corrected = base.join(updates.select("loan_id").distinct(), "loan_id", "left_semi")
+    rows = corrected.select("loan_id", F.lit(0).alias("version"), F.lit("upsert").alias("op"), "loan_status", "issue_d").unionByName(
+        latest.select("loan_id", "version", "u.op", "u.loan_status"), allowMissingColumns=True
+    )
+    by_version = Window.partitionBy("loan_id").orderBy("version")
+    deleted = F.max(F.col("op") == "delete").over(by_version.rowsBetween(Window.unboundedPreceding, -1))
+    month = F.when(~F.coalesce(deleted, F.lit(False)), F.first("issue_d").over(by_version))
+    state = F.when(F.col("op") != "delete", F.struct(month.alias("issue_d"), "loan_status"))
+    states = rows.select("loan_id", "version", state.alias("new")).withColumn("old", F.lag("new").over(by_version)).where("version > 0")
+
+    sides = F.array(F.struct(F.lit(1).alias("n"), F.col("new").alias("s")), F.struct(F.lit(-1).alias("n"), F.col("old").alias("s")))
+    changes = states.select("version", F.inline(sides)).where("s IS NOT NULL").select("version", "n", "s.*")
+    start = base.select(F.lit(0).alias("version"), F.lit(1).alias("n"), "issue_d", "loan_status")
+    known, bad = F.col("loan_status").isNotNull(), F.col("loan_status").isin(BAD_STATUSES)
+    counts = start.unionByName(changes).groupBy("issue_d", "version").agg(
+        F.sum("n").alias("held"), F.sum(F.when(known, F.col("n")).otherwise(0)).alias("loans"), F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("bad")
+    )
+    # Months that a version leaves alone have a row for it too. There is one number for each batch.
+    versions = [0, *(r.batch_no for r in updates.select("batch_no").distinct().collect())]
+    unchanged = counts.select("issue_d").distinct().select(
+        "issue_d", F.explode(F.array(*map(F.lit, versions))).alias("version"), *(F.lit(0).cast("bigint").alias(c) for c in ("held", "loans", "bad"))
+    )
+    so_far = Window.partitionBy("issue_d").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    totals = counts.unionByName(unchanged).groupBy("issue_d", "version").agg(*(F.sum(c).alias(c) for c in ("held", "loans", "bad")))
+    return totals.select(F.col("version").cast("int"), "issue_d", *(F.sum(c).over(so_far).alias(c) for c in ("held", "loans", "bad"))).where(
+        "held > 0"
+    ).select("version", "issue_d", "loans", "bad", F.try_divide("bad", "loans").alias("share"))
+
+
+def loan_default_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Share of bad loans per issue month at every version of the loan table."""
+    base = loans(spark, root, ["loan_id", "issue_d", "loan_status"]).dropDuplicates(["loan_id"])
+    return default_vintages(base, read_table(spark, root, "loan_updates", ["update_id", "loan_id", "batch_no", "changed_at", "op", "loan_status"]))
+
+
 def loans_delete_where(spark: SparkSession, root: str) -> DataFrame:
     """Delete charged-off loans as a new version of the loan table."""
     t = VersionedTable(spark, work_path(spark, "loans"))

@@ -144,6 +144,32 @@ TABLE_READ_AS_OF_SQL = corrected_loans_sql(
     "WHERE t <= TIMESTAMPTZ '2018-03-01 00:00:00+00'"
 )
 
+# Every version is built in full from the loans and their latest correction up to it.
+LOAN_DEFAULT_VINTAGES_SQL = """
+WITH base AS (SELECT loan_id, any_value(issue_d) AS issue_d, any_value(loan_status) AS loan_status FROM loans GROUP BY loan_id),
+versions AS (SELECT 0 AS version UNION SELECT batch_no FROM loan_updates),
+per_batch AS (
+  SELECT * FROM loan_updates QUALIFY row_number() OVER (PARTITION BY loan_id, batch_no ORDER BY changed_at DESC, update_id DESC) = 1
+),
+last_op AS (
+  SELECT v.version, p.loan_id, p.op, p.loan_status,
+         EXISTS (SELECT 1 FROM per_batch d WHERE d.loan_id = p.loan_id AND d.batch_no < p.batch_no AND d.op = 'delete') AS deleted_before
+  FROM versions v JOIN per_batch p ON p.batch_no <= v.version
+  QUALIFY row_number() OVER (PARTITION BY v.version, p.loan_id ORDER BY p.batch_no DESC) = 1
+),
+held AS (
+  SELECT v.version, b.issue_d, b.loan_status FROM versions v CROSS JOIN base b
+  WHERE NOT EXISTS (SELECT 1 FROM last_op l WHERE l.version = v.version AND l.loan_id = b.loan_id)
+  UNION ALL
+  SELECT l.version, CASE WHEN NOT deleted_before THEN b.issue_d END, l.loan_status
+  FROM last_op l LEFT JOIN base b USING (loan_id) WHERE l.op = 'upsert'
+),
+counted AS (
+  SELECT version, issue_d, COUNT(loan_status) AS loans, COUNT(*) FILTER (WHERE loan_status IN ('Charged Off', 'Default')) AS bad
+  FROM held GROUP BY ALL
+)
+SELECT version, issue_d, loans, bad, CASE WHEN loans > 0 THEN bad / loans END AS share FROM counted"""
+
 _STATE_V0 = "SELECT addr_state, COUNT(*) AS count FROM loans GROUP BY addr_state"
 
 STATE_COUNTS_SCHEMA_CHECK_SQL = _STATE_V0

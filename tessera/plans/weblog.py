@@ -330,3 +330,31 @@ def weblog_conversion_by_source(spark: SparkSession, root: str) -> DataFrame:
     return sourced.groupBy(F.col("referring_site").alias("source")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if("converted").alias("converted"), F.avg(F.col("converted").cast("double")).alias("rate")
     )
+
+
+def page_flow(visits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Moves from page to page within sessions, with their share of all moves from
+    that page. The move to NULL is the end of a session. A page is an endpoint
+    without its query string; events at equal times follow each other by page.
+
+    Events less than a gap apart are in one session, so moves are first found
+    within slots of ``gap_seconds``. Only the first and last event of each slot are
+    then compared over a visitor's whole time, however many events a visitor has."""
+    gap = gap_seconds * 1_000_000
+    at = F.struct(F.unix_micros("event_time").alias("t"), F.substring_index("endpoint", "?", 1).alias("page"))
+    events = visits.select("visitor_id", at.alias("at")).withColumn("slot", F.floor(F.col("at.t") / F.lit(gap)))
+    following = F.lead("at").over(Window.partitionBy("visitor_id", "slot").orderBy("at"))
+    inside = events.withColumn("next", following).where("next IS NOT NULL")
+    edges = events.groupBy("visitor_id", "slot").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+    later = F.lead("first").over(Window.partitionBy("visitor_id").orderBy("slot"))
+    between = edges.withColumn("next", later).withColumn("next", F.when(F.col("next.t") - F.col("at.t") <= gap, F.col("next")))
+    moves = (
+        inside.select("at", "next").unionByName(between.select("at", "next"))
+        .groupBy(F.col("at.page").alias("from_page"), F.col("next.page").alias("to_page")).agg(F.count(F.lit(1)).alias("moves"))
+    )
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
+
+
+def weblog_page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Where visitors go next from each page, and the pages where they leave."""
+    return page_flow(_visits(spark, root))

@@ -185,3 +185,15 @@ sessions AS (
 SELECT coalesce(nullif(lower(regexp_extract(referrer, '://([^/?#]*)', 1)), ''), 'direct') AS source,
        COUNT(*) AS sessions, COUNT(*) FILTER (WHERE converted) AS converted, COUNT(*) FILTER (WHERE converted) / COUNT(*) AS rate
 FROM sessions GROUP BY 1"""
+
+WEBLOG_PAGE_FLOW_SQL = "WITH " + VISITS_CTE + """,
+paged AS (SELECT visitor_id, event_time, split_part(endpoint, '?', 1) AS page FROM visits),
+followed AS (
+  SELECT page, lead(page) OVER w AS next_page, epoch_us(lead(event_time) OVER w) - epoch_us(event_time) AS pause
+  FROM paged WINDOW w AS (PARTITION BY visitor_id ORDER BY event_time, page)
+),
+moves AS (
+  SELECT page AS from_page, CASE WHEN pause <= 1800000000 THEN next_page END AS to_page, COUNT(*) AS moves
+  FROM followed GROUP BY 1, 2
+)
+SELECT from_page, to_page, moves, moves / SUM(moves) OVER (PARTITION BY from_page) AS share FROM moves"""
