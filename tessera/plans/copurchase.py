@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import hex_prefix_uint
+from tessera.operators.top_products import top_products
 from tessera.session import work_path
 from tessera.sources.files import read_edges, read_table
 
@@ -110,3 +111,18 @@ def factorise(edges: DataFrame, factors: int = 10, turns: int = 10) -> DataFrame
 def copurchase_factors(spark: SparkSession, root: str) -> DataFrame:
     """Ten hidden factors for each side of every product, as a table."""
     return factorise(copurchase_edges(spark, root))
+
+
+def new_pairs(factors: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products that its factors rate highest among
+    those never bought with it, in either direction."""
+    side = lambda name: factors.where(F.col("side") == name).select(F.col("product").alias("id"), F.col("factors").alias("vector"))
+    ways = F.array(*(F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in (("prod_i", "prod_j"), ("prod_j", "prod_i"))))
+    best = top_products(side("from"), side("to"), edges.select(F.inline(ways)), k)
+    return best.select(F.col("id").alias("product"), "rank", F.col("other").alias("suggested"), "score")
+
+
+def copurchase_new_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products to suggest with every product, none of them bought with it yet."""
+    edges = copurchase_edges(spark, root)
+    return new_pairs(factorise(edges), edges)
