@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera.images.pixels import scaled_pixels
 from tessera.ml import classify as C
-from tessera.plans.digits import BINARY_THRESHOLD, digits, usable
+from tessera.ml import factorization
+from tessera.plans.digits import BINARY_THRESHOLD, PIXELS, digits, usable
 from tessera.session import input_state, work_path
 
 NUM_TREES = 20
@@ -122,15 +123,12 @@ def digit_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digit_fm_binary(spark: SparkSession, root: str) -> DataFrame:
-    """Factorization machine separating digits 0-4 from 5-9. The vectors are
-    written first: each of the many training steps then reads a plain table."""
+    """Factorization machine separating digits 0-4 from 5-9. The training images are
+    written first: each of the many steps then reads a plain table."""
+    target = (F.col("label") < 5).cast("double").alias("target")
+    rows = usable(digits(spark, root, ["image_id", "label", "split", "pixels"])).select("image_id", "split", "pixels", target)
     path = work_path(spark, "digit-halves")
-    learning_rows(spark, root).select(
-        "image_id", "split", F.col("pixels").alias("features"), (F.col("label") < 5).cast("double").alias("target")
-    ).write.parquet(path)
-    rows = spark.read.parquet(path)
-    model = C.fm_classifier(FM_FACTORS, SEED).fit(rows.where(F.col("split") == "train"))
-    return model.transform(rows.where(F.col("split") == "test")).select(
-        "image_id", "target", C.prob_one().alias("probability"),
-        F.when(C.prob_one() > 0.5, 1.0).otherwise(0.0).alias("prediction"),
-    )
+    rows.where(F.col("split") == "train").select("pixels", "target").write.parquet(path)
+    weights = factorization.fit(spark.read.schema("pixels binary, target double").parquet(path), PIXELS, FM_FACTORS, SEED)
+    scored = rows.where(F.col("split") == "test").select("image_id", "target", factorization.probability(weights).alias("probability"))
+    return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
