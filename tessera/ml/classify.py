@@ -1,14 +1,12 @@
 """Digit classifiers: a binarised random forest tuned by cross-validation,
-naive Bayes behind a formula, a factorization machine, persistence round
-trips and exact metrics."""
+naive Bayes behind a formula, persistence round trips and exact metrics."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import FMClassifier, NaiveBayes, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Binarizer, RFormula
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,14 +81,3 @@ def naive_bayes_pipeline(smoothing: float = 1.0) -> Pipeline:
     formula = RFormula(formula="label ~ pixels", featuresCol="features", labelCol="target")
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="target")
     return Pipeline(stages=[formula, nb])
-
-
-def fm_classifier(factors: int, seed: int, max_iter: int = 100, step: float = 0.1) -> FMClassifier:
-    """Factorization machine with pairwise factors for a binary target."""
-    return FMClassifier(factorSize=factors, seed=seed, maxIter=max_iter, stepSize=step,
-                        featuresCol="features", labelCol="target")
-
-
-def prob_one(col: str = "probability"):
-    """Probability of class 1 from a probability vector."""
-    return F.get(vector_to_array(F.col(col)), 1)
