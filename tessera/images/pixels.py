@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def scaled_pixels(data: pd.Series) -> pd.Series:
-    """Bytes to unsigned values divided by 255, decoded a whole Arrow batch
-    at a time with NumPy (an array lambda over 784 elements would run
-    interpreted, per row)."""
-    return data.map(lambda b: None if b is None else (np.frombuffer(b, dtype=np.uint8) / 255.0))
+# Decoded pixels take eight times their bytes, so few images are decoded at a time.
+SLICE_ROWS = 500
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def scaled_pixels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Bytes to unsigned values divided by 255, decoded with NumPy (an array
+    lambda over 784 elements would run interpreted, per row). The memory this
+    takes depends on the slice, not on the rows of a batch."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), SLICE_ROWS):
+            images = batch.slice(start, SLICE_ROWS)
+            missing = images.is_null().to_numpy(zero_copy_only=False)
+            sizes = pc.binary_length(images).fill_null(0)
+            values = np.frombuffer(b"".join(images.drop_null().to_pylist()), np.uint8) / 255.0
+            offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32(), mask=np.append(missing, False))
+            yield pa.ListArray.from_arrays(offsets, pa.array(values))
 
 
 def one_hot(label, classes: int = 10) -> Column:

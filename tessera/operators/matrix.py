@@ -114,7 +114,9 @@ def random_matrix(spark: SparkSession, rows: int, cols: int, seed: int, lo: floa
 
 def matrix_cells(m: DataFrame) -> DataFrame:
     """Non-zero cells as 1-based ``(i, j, value)``."""
-    return m.select("row_id", F.posexplode("values").alias("pos", "value")).where(F.col("value") != 0).select(
+    # The outer form gives a missing value for an empty row, which the filter drops. Spark
+    # adds a filter on "values" below the plain form, and so computes them twice.
+    return m.select("row_id", F.posexplode_outer("values").alias("pos", "value")).where(F.col("value") != 0).select(
         (F.col("row_id") + 1).alias("i"), (F.col("pos") + 1).cast("bigint").alias("j"), "value"
     )
 
