@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from tessera.functions.columns import date_label
 from tessera.plans import training, weblog
 from tessera.sources.access_log import read_parsed_log, read_quarantine, write_parsed_log
 from tessera.streaming.tables import drain, published, start_state_sums
+from tessera.streaming.windows import HOURLY_STATE_PARTITIONS, stream_hourly_log_events
 from tessera.tables.corrections import merge_upsert
 from tessera.tables.versioned import VersionedTable
 
@@ -64,6 +66,26 @@ def test_empty_log(spark, tmp_path):
     assert read_parsed_log(spark, path).count() == read_quarantine(spark, path).count() == 0
 
 
+def log_line(hour: int) -> str:
+    """A request made up for the test."""
+    return f'lb - - [01/Mar/2024:{hour:02}:00:00 +0000]  "GET / HTTP/1.1" 200 5 "-" "curl" 1 "198.51.100.1"'
+
+
+def test_hourly_stream_keeps_few_state_partitions(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for n, hours in enumerate([(10, 11), (10,)]):
+        rows = [json.dumps({"log_file": f"f{n}", "line": log_line(h)}) for h in hours]
+        (tmp_path / "in" / f"f{n}.json").write_text("\n".join(rows))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        hours = stream_hourly_log_events(spark, str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(tuple(r) for r in hours.selectExpr("hour(window_start)", "events").collect()) == [(10, 2), (11, 1)]
+    assert len([p for p in (tmp_path / "ckpt/state/0").iterdir() if p.name.isdigit()]) == HOURLY_STATE_PARTITIONS
+
+
 def test_utc_reports_in_another_zone(spark):
     at = spark.createDataFrame([(1709254800,)], "s long").select(F.timestamp_seconds("s").alias("event_time"))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
