@@ -197,7 +197,7 @@ def ingest_weblog(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
     Parsing is written out before anything filters on it: a filter over
     parsed fields would otherwise be pushed below the parse and repeat its
-    regular expressions. Readers prune to the ``status`` partition."""
+    regular expressions."""
     parsed_path = write_parsed_log(_lines(spark, root), f"{out}/parsed")
     parsed = read_parsed_log(spark, parsed_path)
     # The distinct pairs are written once, so the address and agent lookups

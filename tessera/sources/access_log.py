@@ -106,10 +106,10 @@ REJECTED = "rejected"
 
 
 def write_parsed_log(lines: DataFrame, path: str) -> str:
-    """Parse and write one table partitioned by ``status``: the parsed rows
-    (``status=parsed``, raw line dropped) and the quarantine
-    (``status=rejected``, only file and line kept verbatim). One scan and one
-    write feed both; readers prune to the partition they need."""
+    """Parse and write one table: the parsed rows (``status`` is ``parsed``, raw
+    line dropped) and the quarantine (``rejected``, only file and line kept
+    verbatim). One scan and one write feed both. Rows are written as they are
+    parsed: a folder for each status would have every task sort its rows first."""
     df = parse_access_log(spread(lines))
     fields = [c for c in ACCESS_LOG_COLUMNS if c != "log_file"]
     out = df.select(
@@ -118,7 +118,7 @@ def write_parsed_log(lines: DataFrame, path: str) -> str:
         *[F.when(F.col("parsed"), F.col(c)).alias(c) for c in fields],
         F.when(F.col("parsed"), F.lit(PARSED)).otherwise(F.lit(REJECTED)).alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    out.write.mode("overwrite").parquet(path)
     return path
 
 

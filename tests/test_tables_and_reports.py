@@ -71,6 +71,15 @@ def log_line(hour: int) -> str:
     return f'lb - - [01/Mar/2024:{hour:02}:00:00 +0000]  "GET / HTTP/1.1" 200 5 "-" "curl" 1 "198.51.100.1"'
 
 
+def test_parsed_log_is_written_without_a_sort(spark, tmp_path):
+    lines = spark.createDataFrame([("f", log_line(10)), ("f", "broken"), ("g", None)], "log_file string, line string")
+    path = write_parsed_log(lines, str(tmp_path / "p"))
+    # A folder for each status would have every task sort its rows.
+    assert not [p for p in (tmp_path / "p").iterdir() if p.is_dir()]
+    assert [(r.log_file, r.method) for r in read_parsed_log(spark, path).collect()] == [("f", "GET")]
+    assert sorted(tuple(r) for r in read_quarantine(spark, path).collect()) == [("f", "broken"), ("g", None)]
+
+
 def test_hourly_stream_keeps_few_state_partitions(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for n, hours in enumerate([(10, 11), (10,)]):
