@@ -39,10 +39,10 @@ def star_pairs(members: DataFrame, fits: Column | None = None) -> DataFrame:
 
 
 def hub_pairs(members: DataFrame) -> DataFrame:
-    """(node, hub): each node of ``members`` (bucket, node) with the hub of every bucket
-    that it is in; the hub is the node that shares most buckets with others."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
-    degree = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("degree"))
+    """(node, hub): each node of ``members`` (bucket, node, size) with the hub of every
+    bucket that it is in; the hub is the node that shares most buckets with others.
+    ``size`` is the number of nodes in the bucket."""
+    degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
     hubs = members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("hub"))
     return members.join(hubs, "bucket").where("node != hub").select("node", "hub").distinct()
 

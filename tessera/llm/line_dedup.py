@@ -35,6 +35,8 @@ KEYS, LEAST, LEAST_BEYOND = 8, 3, 2
 FEW_WORDS = 8
 SLICE = 100_000
 _KEEP = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+# The eight bits of each byte, in a byte each.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
 
 def line_words(line: str) -> list[bytes]:
@@ -49,8 +51,12 @@ def simhashes(hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.
     long = lengths > 3
     counted = long | np.repeat(np.add.reduceat(long, starts, dtype=np.int64) == 0, sizes)
     sizes = np.add.reduceat(counted, starts, dtype=np.int64)
-    bits = np.unpackbits(hashes[counted].view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
+    # One addition counts eight bits, each in a byte, which holds the count of 255 words.
+    parts = -(-sizes // 255)
+    first = np.cumsum(parts) - parts
+    part_starts = np.repeat(np.cumsum(sizes) - sizes - 255 * first, parts) + 255 * np.arange(parts.sum())
+    counts = np.add.reduceat(_BITS[hashes[counted].view(np.uint8).reshape(-1, 8)], part_starts, axis=0)
+    ones = np.add.reduceat(counts.view(np.uint8), first, axis=0, dtype=np.int32)
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).reshape(-1)
 
 
@@ -86,11 +92,8 @@ def line_keys(lines: list[bytes], hashes: np.ndarray, sizes: np.ndarray) -> np.n
 
 
 def _hashed(lines: list[bytes], words: list[bytes], sizes: np.ndarray) -> dict:
-    items = np.empty(len(words), dtype=object)
-    items[:] = words
-    codes, known = pd.factorize(items)
-    hashes, lengths = mix(hash_words(list(known)))[codes], np.fromiter(map(len, known), np.int64, len(known))[codes]
-    once = ~pd.Series(np.repeat(np.arange(len(sizes)), sizes) * len(known) + codes).duplicated().to_numpy()
+    hashes, lengths = mix(hash_words(words)), np.fromiter(map(len, words), np.int64, len(words))
+    once = ~pd.Series(hashes + np.repeat(np.arange(len(sizes), dtype=np.uint64) * GOLDEN, sizes)).duplicated().to_numpy()
     distinct = np.add.reduceat(once, np.cumsum(sizes) - sizes, dtype=np.int64)
     return {
         "node": hash_words(lines).view(np.int64), "sim": simhashes(hashes[once], lengths[once], distinct),
@@ -193,11 +196,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_keys(lines: DataFrame, keys: str, *within: str) -> DataFrame:
-    """(node, bucket) for every key that several of ``lines`` have, with the same
-    values of the columns ``within``."""
+    """(node, bucket, size) for every key that several of ``lines`` have, with the same
+    values of the columns ``within``; ``size`` is their number. A node has one row for
+    each of these values."""
     members = lines.select("node", *within, F.posexplode(keys).alias("place", "key"))
-    members = members.select("node", F.xxhash64("place", "key", *within).alias("bucket")).distinct()
-    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("bucket")
+    members = members.select("node", F.xxhash64("place", "key", *within).alias("bucket"))
+    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return members.join(several, "bucket")
 
 
@@ -206,6 +210,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     earlier means a smaller id and version, or a smaller number in the same text."""
     lines = stored(hashed_lines(docs), "lines")
     distinct = lines.groupBy("node").agg(*(F.first(c).alias(c) for c in ("sim", "few", "keys")), F.min(F.struct("doc_id", "version", "line")).alias("at"))
+    distinct = stored(distinct, "distinct-lines")
     members = stored(shared_keys(distinct, "keys"), "blocks")
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("node", "at.*")
     texts = stored(line_texts(docs, wanted), "line-texts")

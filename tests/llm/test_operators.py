@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tessera.llm import (
@@ -225,6 +226,22 @@ def test_repeated_phrase_does_not_decide_a_line_hash(spark):
     assert bin((rows[0].sim ^ rows[1].sim) & (2**64 - 1)).count("1") > line_dedup.BITS_APART
 
 
+def test_line_hash_is_the_majority_of_each_bit():
+    # More words than one byte can count, among them lines of one and of 255 words.
+    rng, sizes = np.random.default_rng(3), np.array([1, 700, 255, 256, 3])
+    hashes = rng.integers(0, 2**64, sizes.sum(), dtype=np.uint64) | np.uint64(1 << 40)
+    got = line_dedup.simhashes(hashes, np.full(len(hashes), 5), sizes)
+    for value, part in zip(got.tolist(), np.split(hashes, np.cumsum(sizes)[:-1])):
+        assert value % 2**64 == sum(1 << b for b in range(64) if 2 * sum(int(h) >> b & 1 for h in part) > len(part))
+
+
+def test_lines_are_dealt_out_once_to_count_their_keys(spark):
+    lines = spark.createDataFrame([(1, [5, 6]), (2, [5, 7]), (3, [8, 6])], "node long, keys array<int>")
+    found = line_dedup.shared_keys(lines, "keys")
+    assert sorted((r.node, r.size) for r in found.collect()) == [(1, 2), (1, 2), (2, 2), (3, 2)]
+    assert "Exchange hashpartitioning(node" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_line_dedup_finds_edited_lines(spark):
     # Made-up lines; the second half are copies with letters or a word changed.
     rng = random.Random(11)
