@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 
 PART_END = re.compile(r"(?<=\S) ")
-MIXED = re.compile(r"(?:^|\s) ")
+# A space at the start or after white space. Patterns that begin with a plain character are found faster.
+MIXED = re.compile(r" (?<!\S )")
 
 
 def text_parts(text: str) -> list[str]:

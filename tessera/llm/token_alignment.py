@@ -20,6 +20,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from tessera.llm.words import small_batches
 BYTE_TOKENS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLOCK_ROWS, BLOCK_CHARS = 50_000, 4_000_000
 PARTS_HELD = 400_000
-LEARNT_AT_ONCE = 10_000
+LEARNT_AT_ONCE, ENCODED_TOGETHER = 10_000, 50
 ID_BITS = 20
 
 DOCUMENT = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string())]
@@ -66,6 +67,14 @@ def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
     ]
 
 
+class Numbers(dict):
+    """Numbers keys from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Aligner:
     """Aligned tokens of text parts. Every part starts with a space, where tokens of
     both kinds begin, so the parts of a text are aligned one by one and held."""
@@ -82,44 +91,62 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.groups: list[str] = []
         #: Per part: tokens of A, tokens of B, groups (-1: the bytes differ from the part).
         self.sizes = array("q")
         self.links = array("q")
 
     def parts(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """The number of each part of ``texts``. New parts are aligned first."""
-        new = list(set().union(*texts).difference(self.known))
+        """The number of each part of ``texts``. New parts are aligned and held."""
+        before = len(self.known)
+        numbers = [np.fromiter(map(self.known.__getitem__, found), np.int64, len(found)) for found in texts]
+        new = list(islice(self.known, before, None))
         for first in range(0, len(new), LEARNT_AT_ONCE):
             self._learn(new[first : first + LEARNT_AT_ONCE])
-        return [np.fromiter(map(self.known.__getitem__, found), np.int64, len(found)) for found in texts]
+        return numbers
 
-    def _learn(self, parts: list[str]) -> None:
-        encoded = self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)
-        a = [x.ids for x in encoded]
+    def _encode(self, runs: list[list[str]]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+        """Each run of parts with its ids of A and B. Where the bytes of a run differ
+        from its ids', its parts follow one by one; such a part has no ids."""
+        texts = [" ".join(run) for run in runs]
+        a = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         # Alone, a blank part would have no pieces; after a letter it has its own.
-        b = [ids[1:] for ids in self.b.encode(["x " + p for p in parts], num_threads=1)]
-        whole = [
-            b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == f" {p}".encode("utf-8", "replace")
-            for p, x, y in zip(parts, a, b)
-        ]
-        # Parts whose bytes were changed come last, without tokens.
-        good = [i for i, same in enumerate(whole) if same]
-        n_a, n_b = (np.array([len(ids[i]) for i in good], np.int64) for ids in (a, b))
-        n_groups = self._align(*(np.array([t for i in good for t in ids[i]], np.int64) for ids in (a, b)), n_a)
-        bad = [i for i, same in enumerate(whole) if not same]
-        self.groups += [""] * len(bad)
+        b = self.b.encode(["x " + t for t in texts], num_threads=1)
+        for run, text, x, y in zip(runs, texts, a, b):
+            x, y = x.ids, y[1:]
+            if b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == f" {text}".encode("utf-8", "replace"):
+                yield run, x, y
+            elif len(run) > 1:
+                yield from self._encode([[part] for part in run])
+            else:
+                yield run, [], []
+
+    def _learn(self, parts: list[str]) -> None:
+        # Parts are encoded many at a time, as the text that they are the parts of:
+        # in it, only the last may end in white space.
+        runs: list[list[str]] = [[]]
+        for part in parts:
+            runs[-1].append(part)
+            if len(runs[-1]) == ENCODED_TOGETHER or not part or part[-1].isspace():
+                runs.append([])
+        encoded = list(self._encode([run for run in runs if run]))
+        a, b = (np.fromiter(chain.from_iterable(row[i] for row in encoded), np.int64) for i in (1, 2))
+        ends = np.cumsum([len(part.encode("utf-8", "replace")) + 1 if x else 0 for run, x, _ in encoded for part in run])
+        n_a, n_b = (np.diff(np.searchsorted(np.cumsum(width[ids]), ends, "right"), prepend=0) for width, ids in ((self.a_width, a), (self.b_width, b)))
+        # Parts whose bytes were changed have no tokens.
+        good = n_a > 0
+        n_groups = np.full(len(parts), -1)
+        n_groups[good], groups = self._align(a, b, n_a[good])
+        found = iter(groups)
+        self.groups += [next(found) if has else "" for has in good.tolist()]
         self.sizes.frombytes(np.stack([n_a, n_b, n_groups], axis=1).tobytes())
-        self.sizes.extend([0, 0, -1] * len(bad))
-        for i in good + bad:
-            self.known[parts[i]] = len(self.known)
 
-    def _align(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray) -> np.ndarray:
-        """Hold links and groups of parts that stand one after the other as ids ``a``
-        and ``b``, of which ``n_a`` ids of A belong to each; returns their numbers of groups."""
+    def _align(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray) -> tuple[np.ndarray, list[str]]:
+        """Hold the links of parts that stand one after the other as ids ``a`` and ``b``,
+        of which ``n_a`` ids of A belong to each; returns their numbers of groups, and the groups."""
         if not len(a):
-            return np.zeros(len(n_a), np.int64)
+            return np.zeros(len(n_a), np.int64), []
         a_end, b_end = np.cumsum(self.a_width[a]), np.cumsum(self.b_width[b])
         a_last, b_last = np.flatnonzero(np.isin(a_end, b_end)), np.flatnonzero(np.isin(b_end, a_end))
         self.links.frombytes((a[a_last] << ID_BITS | b[b_last]).tobytes())
@@ -134,8 +161,7 @@ class Aligner:
         text[a_place[a_last]], text[b_place[b_last]] = self.written["|"][a[a_last]], self.written[";"][b[b_last]]
         last = b_last[np.cumsum(n_groups) - 1]
         text[b_place[last]] = self.written["\n"][b[last]]
-        self.groups += "".join(text.tolist()).split("\n")[:-1]
-        return n_groups
+        return n_groups, "".join(text.tolist()).split("\n")[:-1]
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tessera.llm.token_alignment import BYTE_TOKENS, PIECES, aligned, byte_tokens, document_scores, pair_counts, piece_tokens
+from tessera.llm.token_alignment import BYTE_TOKENS, PIECES, Aligner, aligned, byte_tokens, document_scores, pair_counts, piece_tokens
 from tessera.llm.tokens import tokenizer_path
 from tessera.llm.words import stored
 
@@ -77,3 +77,24 @@ def test_no_rows_and_no_tokens(spark):
     parts = stored(aligned(docs), "alignment")
     assert pair_counts(parts).count() == 0
     assert [tuple(r) for r in document_scores(parts).collect()] == [(1, 0, 0, 0, "", 0, 0)] * 3
+
+
+def test_parts_are_encoded_many_at_a_time():
+    together, alone = (Aligner(tokenizer_path(BYTE_TOKENS), tokenizer_path(PIECES)) for _ in range(2))
+    passed, tokenizer = [], together.a
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            passed.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    together.a = Counted()
+    # Made-up words; one doesn't survive the piece tokenizer, and some end in white space.
+    parts = [f"wo{i}rd," for i in range(1000)] + ["", "a\n", "▁", "b", " c"]
+    numbers = together.parts([parts, parts[::-1]])
+    assert len(passed) < 100
+    for part in parts:
+        alone.parts([[part]])
+    assert [n.tolist() for n in numbers] == [list(range(1005)), list(range(1005))[::-1]]
+    assert (together.groups, together.sizes, together.links) == (alone.groups, alone.sizes, alone.links)
+    assert together.sizes[3 * 1002 : 3 * 1003].tolist() == [0, 0, -1]
