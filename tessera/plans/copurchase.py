@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,14 +91,15 @@ def factorise(edges: DataFrame, factors: int = 10, turns: int = 10) -> DataFrame
 
     def updated(fixed: str, moving: str, column: str) -> DataFrame:
         totals = sides[fixed].agg(*(F.sum(F.get(fixed, F.lit(k))) for k in ks)).first()
-        product = F.aggregate(F.zip_with("W", "H", lambda w, h: w * h), F.lit(0.0), lambda a, x: a + x)
+        product = reduce(add, (F.get("W", F.lit(k)) * F.get("H", F.lit(k)) for k in ks))
         # The moving side joins last, by the column that the pulls are then added up by:
         # the cells are dealt out by it once for both.
         other = "prod_j" if column == "prod_i" else "prod_i"
         ratios = cells.join(sides[fixed], other).join(sides[moving], column).withColumn("ratio", F.try_divide("x", product))
         pulls = ratios.groupBy(column).agg(F.array(*(F.sum(F.get(fixed, F.lit(k)) * F.col("ratio")) for k in ks)).alias("pull"))
         # A factor that has faded to nothing on the fixed side stays at nothing.
-        moved = [F.get(moving, F.lit(k)) * F.coalesce(F.get("pull", F.lit(k)), F.lit(0.0)) / total if total else F.lit(0.0) for k, total in enumerate(totals)]
+        total = F.lit([t or 0.0 for t in totals])
+        moved = [F.coalesce(F.try_divide(F.get(moving, F.lit(k)) * F.get("pull", F.lit(k)), F.get(total, F.lit(k))), F.lit(0.0)) for k in ks]
         return stored(sides[moving].join(pulls, column).select(column, F.array(*moved).alias(moving)), moving)
 
     cells = stored(edges.groupBy("prod_i", "prod_j").agg(F.sum("x_ij").alias("x")), "cells")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tessera.operators.top_products import top_products
 from tessera.plans import copurchase
+from tessera.session import work_root
 
 VECTORS = "id long, vector array<double>"
 
@@ -57,3 +60,15 @@ def test_new_pairs_leave_out_known_ones(spark):
 def test_without_vectors(spark):
     none = spark.createDataFrame([], VECTORS)
     assert top_products(none, none, spark.createDataFrame([], "id long, other long")).collect() == []
+
+
+def test_rows_meet_only_blocks_that_could_beat_their_best(spark):
+    left = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(1, 101)], VECTORS).coalesce(1)
+    right = spark.createDataFrame([(1000 + i, [2.0 if i < 20 else 1.0, 0.0]) for i in range(400)], VECTORS)
+    blocks = lambda: set(Path(work_root(spark)).glob("left-blocks-*"))
+    before = blocks()
+    got = top_products(left, right, spark.createDataFrame([], "id long, other long"), 10, 20)
+    # The largest left row would beat the smallest one's best with any partner, but not its own best.
+    (new,) = blocks() - before
+    assert spark.read.parquet(str(new)).where("size(meets) > 0").count() == 0
+    assert {(r.id, r.score) for r in got.collect()} == {(i, 2.0 * i) for i in range(1, 101)}
